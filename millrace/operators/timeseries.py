@@ -94,6 +94,8 @@ def sessionize(rows: DataFrame, gap_ns: int = GAP_NS, bucket_ns: int = BUCKET_NS
         .withColumn("_next_igap", F.min(F.when(F.col("_igap"), gap_struct)).over(later))
     )
 
+    # The per-bucket table needs only series, bucket and time: Catalyst prunes this branch to
+    # those three columns, so its pass over the rows is narrow.
     stats = stepped.groupBy(*bkey).agg(
         F.min("timestamp").alias("_bmin"),
         F.max("timestamp").alias("_bmax"),
