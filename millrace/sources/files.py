@@ -63,11 +63,11 @@ def make_dirs(path: str) -> None:
 def write_bytes(path: str, data: bytes) -> None:
     fs, p = resolve(path)
     fs.create_dir(posixpath.dirname(p), recursive=True)
-    with fs.open_output_stream(p) as out:
+    with fs.open_output_stream(p, compression=None) as out:
         out.write(data)
 
 
 def read_bytes(path: str) -> bytes:
     fs, p = resolve(path)
-    with fs.open_input_stream(p) as inp:
+    with fs.open_input_stream(p, compression=None) as inp:
         return inp.read()

@@ -138,7 +138,7 @@ class FixedRecordWriter(DataSourceArrowWriter):
                     continue
                 if out is None:
                     fs.create_dir(local.rsplit("/", 1)[0], recursive=True)
-                    out = fs.open_output_stream(local)
+                    out = fs.open_output_stream(local, compression=None)
                 keys = self._fixed(batch.column("key"), self.key)
                 vals = self._fixed(batch.column("value"), self.value)
                 out.write(np.hstack([keys, vals]).tobytes())
