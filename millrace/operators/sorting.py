@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.session import ship_package
+
 # The generator's 128-bit linear congruential recurrence X(i+1) = (a * X(i) + c) mod 2^128.
 LCG_MULTIPLIER = 0x2360ED051FC65DA44385DF649FCCF645
 LCG_INCREMENT = 0x4A696D47726179524950202020202001
@@ -67,6 +69,7 @@ def generate_records(spark: SparkSession, n: int, partitions: int | None = None)
     Only the 128-bit state is computed in Python (one jump per Arrow batch, then one step per
     record); key and value are assembled by Spark expressions from its two 64-bit halves.
     """
+    ship_package(spark)
     ids = spark.range(0, n, numPartitions=partitions or spark.sparkContext.defaultParallelism)
     states = ids.select(F.col("id").alias("rec")).mapInArrow(_states, "rec long, x_hi long, x_lo long")
     hi, lo = _hex16(F.col("x_hi")), _hex16(F.col("x_lo"))

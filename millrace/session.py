@@ -30,3 +30,39 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of job ``name``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/millrace/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by the executors' Python workers (once per application).
+
+    Jobs that run Python inside tasks (record files, generator state, chunked copies) call this,
+    so they work whatever folder the driver was started from and on executors without the package
+    installed. The package is zipped into a fresh folder below the shared folder and added with
+    ``SparkContext.addPyFile``. ``package_dir`` defaults to this library's own package.
+    """
+    import io
+    import os
+    import zipfile
+
+    from millrace.sources import files
+
+    pkg = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (spark.sparkContext.applicationId, pkg)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(pkg)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, dirs, names in os.walk(pkg):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for n in names:
+                if n.endswith((".py", ".sql")):
+                    full = os.path.join(base, n)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, pkg)))
+    archive = f"{fresh_dir(spark, 'code-' + name)}/{name}.zip"
+    files.write_bytes(archive, buffer.getvalue())
+    spark.sparkContext.addPyFile(files.as_uri(archive))
+    _SHIPPED.add(key)

@@ -178,6 +178,9 @@ class FixedRecordDataSource(DataSource):
 
 
 def register(spark) -> None:
+    from millrace.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(FixedRecordDataSource)
 
 
