@@ -85,12 +85,17 @@ def export_table_text(spark: SparkSession, warehouse: str) -> DataFrame:
 def export_partitions(current: DataFrame, keys: list[str], out: str) -> tuple[DataFrame, bool]:
     """Check directory-name collisions, then (only if there are none) write one directory per key.
 
-    Returns the per-tuple directory table (materialised once) and whether data was written.
+    Returns the per-tuple directory table (written once beside the export) and whether data was
+    written. Rows are rebalanced by directory before the write (AQE splits a directory holding a large share
+    of the rows over several tasks and merges small ones), so each directory gets few files.
     """
-    dirs = tbl.partition_directories(current, keys).persist()
+    dirs_path = f"{out}/directories"
+    tbl.partition_directories(current, keys).write.parquet(files.as_uri(dirs_path))
+    dirs = current.sparkSession.read.parquet(files.as_uri(dirs_path))
     collisions = dirs.where("collides").limit(1).count() > 0
     if not collisions:
-        tbl.export_with_directory(current, keys).write.partitionBy("dir").text(files.as_uri(f"{out}/data"))
+        lines = tbl.export_with_directory(current, keys).hint("rebalance", "dir")
+        lines.write.partitionBy("dir").text(files.as_uri(f"{out}/data"))
     return dirs, not collisions
 
 
