@@ -108,9 +108,20 @@ def key_checksum(records: DataFrame) -> DataFrame:
 
 def prefix_buckets(records: DataFrame, n: int) -> DataFrame:
     """Bucket = min(N - 1, prefix div ((2^56 - 1) div N)), counted per non-empty bucket."""
+    return records.select(prefix_bucket(n).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n_records"))
+
+
+def prefix_bucket(n: int) -> Column:
+    """The fixed key range of a record: min(N - 1, first 7 key bytes div ((2^56 - 1) div N))."""
     width = ((1 << 56) - 1) // n
-    bucket = F.least(F.lit(n - 1).cast("long"), F.expr(f"cast(conv(hex(substring(key, 1, 7)), 16, 10) as bigint) div {width}"))
-    return records.select(bucket.cast("int").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n_records"))
+    return F.least(F.lit(n - 1).cast("long"), F.expr(f"cast(conv(hex(substring(key, 1, 7)), 16, 10) as bigint) div {width}")).cast("int")
+
+
+def sort_by_prefix_ranges(records: DataFrame, n: int) -> DataFrame:
+    """Global sort with fixed prefix ranges: bucket b goes straight to partition b, then each
+    partition is sorted. Needs no sampling pass; balanced only when key prefixes are uniform (the
+    sampled ``sort_records`` is the default for skewed keys)."""
+    return records.repartitionById(n, prefix_bucket(n)).sortWithinPartitions("key")
 
 
 def range_bounds(records: DataFrame, n: int) -> DataFrame:

@@ -51,11 +51,17 @@ def fixed_record_scan(spark: SparkSession, path: str, split_records: int = 1 <<
     return read_records(spark, path, split_records).select("path", "offset", "key", "value")
 
 
-def run_global_sort(spark: SparkSession, records: DataFrame, output: str | None = None) -> DataFrame:
-    """Sort valid records by key into part files and return them with their global position."""
+def run_global_sort(spark: SparkSession, records: DataFrame, output: str | None = None, method: str = "sampled",
+                    partitions: int = 64) -> DataFrame:
+    """Sort valid records by key into part files and return them with their global position.
+
+    ``method="sampled"`` (default) lets Spark's range partitioner sample the keys; ``"prefix"``
+    uses ``partitions`` fixed ranges of the key prefix, as the classic benchmark partitioner does.
+    """
     out = (output or fresh_dir(spark, "global_sort")).rstrip("/")
     valid = records.where(srt.valid_records(records)).select("key", "value")
-    write_records(srt.sort_records(valid), out)
+    ordered = srt.sort_by_prefix_ranges(valid, partitions) if method == "prefix" else srt.sort_records(valid)
+    write_records(ordered, out)
     return read_records(spark, out).select(F.col("record_index").alias("position"), "key", "value")
 
 

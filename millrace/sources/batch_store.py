@@ -96,23 +96,36 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 
 
 class KeyedTable:
-    """A keyed table kept as Parquet batch folders; reads keep the latest row per primary key."""
+    """A keyed table kept as Parquet batch folders; reads keep the latest row per primary key.
 
-    def __init__(self, root: str, key: list[str], version: list[str] | None = None):
+    With ``fmt`` (for example ``org.apache.spark.sql.cassandra``) and its ``options`` (keyspace,
+    table), writes and reads go to that store instead, which applies upserts by primary key itself.
+    """
+
+    def __init__(self, root: str, key: list[str], version: list[str] | None = None, fmt: str | None = None,
+                 options: dict | None = None):
         self.folder = BatchFolder(root)
         self.key = list(key)
         self.version = list(version or [])
+        self.fmt = fmt
+        self.options = dict(options or {})
 
     def upsert(self, df: DataFrame, batch_id: int = 0) -> DataFrame:
         """Write the rows whose key columns are all non-NULL; return the rejected rows (lazy)."""
         ok = F.lit(True)
         for k in self.key:
             ok = ok & F.col(k).isNotNull()
-        self.folder.write(batch_id, lambda path: df.where(ok).write.parquet(files.as_uri(path)))
+        if self.fmt:
+            current = latest_per_key(df.where(ok), self.key, self.version) if self.version else df.where(ok)
+            current.write.format(self.fmt).options(**self.options).mode("append").save()
+        else:
+            self.folder.write(batch_id, lambda path: df.where(ok).write.parquet(files.as_uri(path)))
         return df.where(~ok)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The table as it stands: one row per key, greatest version then latest batch winning."""
+        if self.fmt:
+            return spark.read.format(self.fmt).options(**self.options).load().select(*schema.fieldNames())
         raw = _read_batches(spark, self.folder, lambda ps: spark.read.schema(schema).parquet(*ps), schema)
         current = latest_per_key(raw, self.key, [*self.version, "_batch"])
         return current.drop("_batch")
@@ -127,11 +140,20 @@ class DocumentIndex:
     Indexing a document id again replaces it; a read keeps the document of the latest batch.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, fmt: str | None = None, options: dict | None = None):
         self.folder = BatchFolder(root)
+        self.fmt = fmt
+        self.options = dict(options or {})
 
     def index(self, docs: DataFrame, batch_id: int = 0) -> str:
-        """Index ``docs`` with columns ``_id`` and ``_source`` (the document's JSON text)."""
+        """Index ``docs`` with columns ``_id`` and ``_source`` (the document's JSON text).
+
+        With ``fmt`` (a search-index data source) the JSON texts are sent as documents under their
+        ids, with the source's own options (for example ``es.resource``, ``es.input.json``).
+        """
+        if self.fmt:
+            docs.select("_id", "_source").write.format(self.fmt).options(**self.options).mode("append").save()
+            return self.options.get("path", "")
         return self.folder.write(batch_id, lambda path: docs.select("_id", "_source").write.json(files.as_uri(path)))
 
     def index_rows(self, rows: DataFrame, id_col: Column | None = None, batch_id: int = 0) -> str:

@@ -122,3 +122,11 @@ def test_validator_catches_a_swap(spark):
 def test_benchmark_run(spark):
     (row,) = plans.run_sort_benchmark(spark, 2000).collect()
     assert row.n_records == 2000 and row.checksums_match and row.sorted
+
+
+def test_prefix_range_sort(spark, sf001, scratch):
+    out = plans.run_global_sort(spark, read_table(spark, sf001, "sort_records"), f"{scratch}/prefix-sorted", method="prefix",
+                                partitions=16).orderBy("position").collect()
+    keys = [bytes(r.key) for r in out]
+    src = [r for r in read_table(spark, sf001, "sort_records").collect() if len(r.value) == 90]
+    assert keys == sorted(keys) and len(out) == len(src)
