@@ -6,6 +6,8 @@ Spark's text source or through chunked reads inside tasks, never through the dri
 
 from __future__ import annotations
 
+import json
+import logging
 import math
 import time
 
@@ -20,6 +22,7 @@ from millrace.sources.schemas import TOPIC_MESSAGES
 from millrace.sources.tables import read_table
 
 COMPACT_TARGET_BYTES = 128 << 20
+LOG = logging.getLogger("millrace.bulk_io")
 
 
 def text_scan_combined(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +127,16 @@ def bulk_write(spark: SparkSession, out: str, n_files: int, file_size: int, repl
     seconds = time.perf_counter() - started
     written = [i for i in files.list_files(out) if not i.base_name.startswith(("_", "."))]
     total = sum(i.size or 0 for i in written)
-    return spark.createDataFrame([(len(written), total, seconds, total / seconds if seconds else None)], THROUGHPUT)
+    return _report(spark, out, "write", len(written), total, seconds)
+
+
+def _report(spark: SparkSession, out: str, mode: str, n_files: int, n_bytes: int, seconds: float) -> DataFrame:
+    """Log the throughput report, keep it as ``_report-<mode>.json`` beside the files, return it."""
+    rate = n_bytes / seconds if seconds else None
+    report = {"mode": mode, "files": n_files, "bytes": n_bytes, "seconds": seconds, "bytes_per_s": rate}
+    LOG.info("bulk %s: %s", mode, json.dumps(report))
+    files.write_bytes(f"{out.rstrip('/')}/_report-{mode}.json", json.dumps(report).encode())
+    return spark.createDataFrame([(n_files, n_bytes, seconds, rate)], THROUGHPUT)
 
 
 def bulk_write_throughput(spark: SparkSession, warehouse: str, n_files: int = 10) -> DataFrame:
@@ -142,4 +154,4 @@ def bulk_read(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum(F.octet_length("value") + F.lit(1)), F.lit(0)).alias("bytes"),
     ).first()
     seconds = time.perf_counter() - started
-    return spark.createDataFrame([(row.files, row.bytes, seconds, row.bytes / seconds if seconds else None)], THROUGHPUT)
+    return _report(spark, path, "read", row.files, row.bytes, seconds)
