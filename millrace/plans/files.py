@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from millrace.operators import transfer as tr
 from millrace.session import fresh_dir
 from millrace.sources import files
-from millrace.sources.schemas import TOPIC_MESSAGES
 from millrace.sources.tables import read_table
 
 COMPACT_TARGET_BYTES = 128 << 20

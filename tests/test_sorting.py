@@ -6,11 +6,10 @@ import zlib
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.operators import sorting as srt
 from millrace.plans import sorting as plans
-from millrace.sources.records import read_records, write_records
+from millrace.sources.records import read_records
 from millrace.sources.tables import read_table
 
 from oracle import assert_same_rows
