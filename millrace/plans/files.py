@@ -35,7 +35,7 @@ def text_scan_compressed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_small_files(spark: SparkSession, root: str, out: str, target_bytes: int = COMPACT_TARGET_BYTES,
-                        line_sep: str = "\n") -> DataFrame:
+                        line_sep: str = "\n", input_line_sep: str | None = None) -> DataFrame:
     """Rewrite the tree's lines as about ceil(total bytes / target) files; return the lines read back.
 
     Total bytes are the bytes of the lines plus one separator each (one pass, no shuffle). The scan
@@ -43,7 +43,7 @@ def compact_small_files(spark: SparkSession, root: str, out: str, target_bytes:
     they are merged without a shuffle (``coalesce``); only when it yields fewer (large compressed
     files) are the lines spread round-robin. The input files stay in place.
     """
-    lines = text_scan_combined(spark, root)
+    lines = tr.text_lines(spark, root, line_sep=input_line_sep).select("value")
     total = lines.agg(F.coalesce(F.sum(F.octet_length("value") + F.lit(len(line_sep.encode()))), F.lit(0)).alias("b")).first().b
     n_files = max(1, math.ceil(total / target_bytes))
     splits = lines.rdd.getNumPartitions()

@@ -84,3 +84,14 @@ def test_legacy_edge_sample_counts_nowhere(spark):
     assert legacy == {0: 99}
     default = {r.window_idx: r.n_samples for r in tsr.session_windows(tsr.windowed_samples(sessioned)).collect()}
     assert default == {0: 100, 1: 100}
+
+
+def test_compaction_with_other_separators(spark, scratch):
+    root = f"{scratch}/semicolons"
+    _write(f"{root}/a.txt", b"1;2;")
+    _write(f"{root}/b.txt", b"3")
+    out = jobs.compact_small_files(spark, root, f"{scratch}/semicolons-out", input_line_sep=";", line_sep="|")
+    assert sorted(r.value for r in out.collect()) == ["1", "2", "3"]
+    written = b"".join(open(os.path.join(dp, f), "rb").read() for dp, _, fs in os.walk(f"{scratch}/semicolons-out")
+                       for f in fs if f.startswith("part-") and not f.endswith(".crc"))
+    assert sorted(written.split(b"|")[:-1]) == [b"1", b"2", b"3"] and written.endswith(b"|")
