@@ -52,7 +52,7 @@ def truncated_y() -> Column:
 
 
 def peak_samples_legacy(legacy_windowed: DataFrame) -> DataFrame:
-    """Peaks as originally selected: y truncated to an integer before the comparison."""
+    """Legacy peaks: y truncated to an integer before the comparison."""
     stats = _with_window_stats(legacy_windowed, truncated_y())
     return stats.where(_peak(stats)).select(*WINDOW_KEY, "timestamp", F.col("_y").alias("acc_y"))
 
@@ -60,7 +60,7 @@ def peak_samples_legacy(legacy_windowed: DataFrame) -> DataFrame:
 def window_features(windowed: DataFrame, legacy: bool = False) -> DataFrame:
     """One row per window: label and the eleven features.
 
-    ``legacy=True`` reports the peak feature as 0.0, as the original job did.
+    ``legacy=True`` reports the peak feature as 0.0, as the legacy feature table does.
     """
     stats = _with_window_stats(windowed, truncated_y() if legacy else F.col("acc_y"))
     peak_ts = F.when(_peak(stats), F.col("timestamp"))

@@ -180,7 +180,7 @@ def session_windows(windowed: DataFrame) -> DataFrame:
 
 
 def legacy_windowed_samples(sessioned: DataFrame, min_samples: int = MIN_SERIES_SAMPLES, window_ns: int = WINDOW_NS) -> DataFrame:
-    """Rows assigned to the original end-anchored windows.
+    """Rows assigned to the legacy end-anchored windows.
 
     For a session with n = (end - start) div W >= 1, window w in 0..n-1 is the open range
     (end + (w-1)W, end + wW); it takes rows of the same series from any session, so a row can fall

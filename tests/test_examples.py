@@ -1,4 +1,4 @@
-"""The original small examples and boundary cases, on files and messages built by the tests."""
+"""Small end-to-end examples and boundary cases, on files and messages built by the tests."""
 
 from __future__ import annotations
 
