@@ -64,6 +64,7 @@ def test_repeated_message_through_fanout(spark, scratch):
 
 def test_copy_keeps_every_file(spark, scratch):
     root = f"{scratch}/tree"
+    # File names and bytes are made up for the test; c.gz is a truncated gzip header, copied as stored.
     contents = {"empty.txt": b"", "_name.txt": b"underscore", "root.txt": b"top", "a/b/.hidden": b"dot", "a/b/c.gz": b"\x1f\x8b raw"}
     for rel, data in contents.items():
         _write(f"{root}/{rel}", data)
