@@ -133,6 +133,26 @@ def sessionize(rows: DataFrame, gap_ns: int = GAP_NS, bucket_ns: int = BUCKET_NS
     return out
 
 
+def sessionize_by_series(rows: DataFrame, gap_ns: int = GAP_NS) -> DataFrame:
+    """The same annotation as ``sessionize``, ordering each whole series in one task.
+
+    One exchange by series, then windows over it: fewer stages than the bucketed plan, but the
+    largest task holds the largest series, so use it only when series sizes are known to be bounded.
+    """
+    ts = F.col("timestamp")
+    by_series = Window.partitionBy(*SERIES)
+    ordered = by_series.orderBy("timestamp")
+    stepped = rows.withColumn("prev_timestamp", F.lag("timestamp").over(ordered)).withColumn(
+        "is_gap", F.col("prev_timestamp").isNull() | ((ts - F.col("prev_timestamp")) > F.lit(gap_ns))
+    )
+    started = stepped.withColumn(
+        "session_start",
+        F.max(F.when(F.col("is_gap"), ts)).over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+    ).withColumn("series_n", F.count("*").over(by_series))
+    ended = started.withColumn("session_end", F.max("timestamp").over(Window.partitionBy(*SERIES, "session_start")))
+    return ended.select(*rows.columns, "prev_timestamp", "is_gap", "session_start", "session_end", "series_n")
+
+
 def sample_deltas(sessioned: DataFrame) -> DataFrame:
     """(timestamp, previous timestamp, difference) for every row but the first of its series."""
     return sessioned.where(F.col("prev_timestamp").isNotNull()).select(

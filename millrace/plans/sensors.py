@@ -23,8 +23,27 @@ def samples(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "accel_samples").select(*SAMPLE_COLUMNS)
 
 
+# Largest series (rows) that may be ordered in a single task; larger series are spread over
+# one-hour buckets. About a gigabyte of sample rows in memory.
+SERIES_TASK_ROWS = 20_000_000
+
+
+def sessionize_rows(rows: DataFrame, series_task_rows: int = SERIES_TASK_ROWS) -> DataFrame:
+    """Sessionize series rows with the plan their sizes allow.
+
+    A partial aggregate counts rows per series first (two narrow columns, one row per series
+    reaches the driver as a single maximum). When every series fits one task, each series is
+    ordered whole after one exchange; otherwise the bucketed plan bounds every task by one hour of
+    one series.
+    """
+    biggest = rows.groupBy(*tsr.SERIES).count().agg(F.max("count").alias("m")).first().m or 0
+    if biggest <= series_task_rows:
+        return tsr.sessionize_by_series(rows)
+    return tsr.sessionize(rows)
+
+
 def sessioned(spark: SparkSession, warehouse: str) -> DataFrame:
-    return tsr.sessionize(tsr.series_rows(samples(spark, warehouse)))
+    return sessionize_rows(tsr.series_rows(samples(spark, warehouse)))
 
 
 def windowed(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -16,20 +16,34 @@ def _plan(spark, df) -> str:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
-def test_feature_plan(spark, sf001):
-    plan = _plan(spark, sensors.activity_features(spark, sf001))
+def _checks_common(plan: str) -> None:
     assert "EvalPython" not in plan and "ArrowEval" not in plan
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert windows and all(re.search(r"\], \[[^\]]+\]", w) for w in windows), "every window is partitioned"
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    full_rows = [e for e in exchanges if "window_idx" in e or "_bucket" in e]
-    # Sample rows are shuffled once by (series, hour bucket) and once by window key; the narrow
-    # statistics pass is the only other exchange over the scan.
-    assert sum("window_idx" in e for e in full_rows) == 1
     assert "PushedFilters: [In(activity" in plan
     assert "batch_ms" not in re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
 
 
+def test_feature_plan_for_bounded_series(spark, sf001):
+    """Series that fit one task: sample rows are shuffled once, by series, and never again."""
+    plan = _plan(spark, sensors.activity_features(spark, sf001))
+    _checks_common(plan)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(exchanges) == 1 and "session_start" not in exchanges[0]
+
+
+def test_feature_plan_for_large_series(spark, sf001):
+    """Bucketed plan: rows are shuffled once by (series, hour) and once by window key."""
+    from millrace.operators import features as feat
+    from millrace.operators import timeseries as tsr
+
+    rows = tsr.series_rows(sensors.samples(spark, sf001))
+    plan = _plan(spark, feat.window_features(tsr.windowed_samples(tsr.sessionize(rows))))
+    _checks_common(plan)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert sum("window_idx" in e for e in exchanges) == 1
+
+
 def test_rollup_is_partial_then_final(spark, sf001):
     plan = _plan(spark, monitoring.host_metric_rollup(spark, sf001))
     assert "partial_max" in plan and "partial_avg" in plan

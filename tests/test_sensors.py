@@ -54,6 +54,18 @@ def test_small_buckets_change_nothing(spark, sf001):
     assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
 
 
+def test_both_plans_agree(spark, sf001, data_root):
+    """Ordering whole series and ordering hour buckets give the same annotation, ties included."""
+    cols = ["user_id", "activity", "timestamp", "prev_timestamp", "is_gap", "session_start", "session_end", "series_n"]
+    for wh in (sf001, f"{data_root}/odd"):
+        rows = tsr.series_rows(plans.samples(spark, wh))
+        whole = tsr.sessionize_by_series(rows).select(*cols)
+        bucketed = tsr.sessionize(rows).select(*cols)
+        assert whole.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(whole).count() == 0
+    small = plans.sessionize_rows(tsr.series_rows(plans.samples(spark, sf001)), series_task_rows=10)
+    assert "_bucket" in small._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_series_slice_is_ordered(spark, sf001):
     ts = [r.timestamp for r in plans.series_slice(spark, sf001).collect()]
     assert ts and ts == sorted(ts)
