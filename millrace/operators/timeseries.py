@@ -1,9 +1,9 @@
 """Sensor time series: series, deltas, gaps, recording sessions and 5-second windows.
 
-A series is all samples of one ``(user_id, activity)``. Ordered work over a series (previous
-sample, gap detection, running session starts) must not gather a whole series into one task: one
-wearer can hold a large share of all samples. So rows are partitioned by series **and** a coarse
-time bucket, ordered within each bucket, and a small per-bucket table carries state across
+A series is all samples of one ``(user_id, activity)``. ``sessionize_by_series`` orders each whole
+series in one task, which is right when series sizes are bounded. ``sessionize`` does not gather a
+whole series into one task (one wearer can hold a large share of all samples): rows are partitioned
+by series **and** a coarse time bucket, ordered within each bucket, and a small per-bucket table carries state across
 bucket edges (the previous bucket's last sample, the last session start before it, the next gap
 after it). That table has one row per series-hour, so its own windows are cheap, and joining it
 back on ``(series, bucket)`` reuses the partitioning of the sample rows.
