@@ -16,7 +16,7 @@ def _plan(spark, df) -> str:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
-def _checks_common(plan: str) -> None:
+def _assert_common_properties(plan: str) -> None:
     assert "EvalPython" not in plan and "ArrowEval" not in plan
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert windows and all(re.search(r"\], \[[^\]]+\]", w) for w in windows), "every window is partitioned"
@@ -27,7 +27,7 @@ def _checks_common(plan: str) -> None:
 def test_feature_plan_for_bounded_series(spark, sf001):
     """Series that fit one task: sample rows are shuffled once, by series, and never again."""
     plan = _plan(spark, sensors.activity_features(spark, sf001))
-    _checks_common(plan)
+    _assert_common_properties(plan)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert len(exchanges) == 1 and "session_start" not in exchanges[0]
 
@@ -39,7 +39,7 @@ def test_feature_plan_for_large_series(spark, sf001):
 
     rows = tsr.series_rows(sensors.samples(spark, sf001))
     plan = _plan(spark, feat.window_features(tsr.windowed_samples(tsr.sessionize(rows))))
-    _checks_common(plan)
+    _assert_common_properties(plan)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert sum("window_idx" in e for e in exchanges) == 1
 
