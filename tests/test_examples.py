@@ -96,3 +96,16 @@ def test_compaction_with_other_separators(spark, scratch):
     written = b"".join(open(os.path.join(dp, f), "rb").read() for dp, _, fs in os.walk(f"{scratch}/semicolons-out")
                        for f in fs if f.startswith("part-") and not f.endswith(".crc"))
     assert sorted(written.split(b"|")[:-1]) == [b"1", b"2", b"3"] and written.endswith(b"|")
+
+
+def test_tree_listing_matches_walk(spark, scratch):
+    from millrace.operators.transfer import list_tree
+
+    root = f"{scratch}/deep-tree"
+    for i in range(30):
+        _write(f"{root}/hot/{'/'.join(f'd{j}' for j in range(i % 6))}/f{i}.txt", b"x" * i)
+    _write(f"{root}/top.txt", b"t")
+    want = {os.path.relpath(os.path.join(dp, f), root): os.path.getsize(os.path.join(dp, f))
+            for dp, _, fs in os.walk(root) for f in fs}
+    got = {r.rel: r.length for r in list_tree(spark, root).collect()}
+    assert got == want
