@@ -1,21 +1,19 @@
 """Byte-level BPE: texts to token ids by ranked merges, and ids back to bytes.
 
-A text is split by a pattern, and each piece is encoded on its own: its bytes are merged pair by pair,
-the pair of lowest rank first. Pieces repeat a lot, so a task merges each distinct piece once and
-keeps the outcome. The ranks come from a tokenizer file, whose size bounds what is broadcast.
+A text is split by a pattern, and in each piece the neighbouring bytes whose pair has the lowest rank are
+merged until no pair has one. ``tiktoken`` does this inside the tasks, on whole texts in Arrow batches.
+The ranks come from a tokenizer file, whose size bounds what is sent to the executors.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from array import array
-from heapq import heapify, heappop, heappush
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +23,6 @@ from millrace.sources.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, words, numbers, other signs (each with a space before it), and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pieces that a task remembers; beyond that it starts anew.
-REMEMBERED = 500_000
-#: Bytes from which a heap finds the next pair faster than a search.
-LONG_PIECE = 100
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -37,82 +31,25 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: its bytes, merged where the rank is lowest (leftmost first) until no pair has one."""
-    if piece in ranks:
-        return [ranks[piece]]
-    if len(piece) > LONG_PIECE:
-        return _merge_long(piece, ranks)
-    parts = [piece[i : i + 1] for i in range(len(piece))]
-    get, none = ranks.get, len(ranks) + 256
-    pairs = [get(piece[i : i + 2], none) for i in range(len(piece) - 1)]
-    while pairs and (low := min(pairs)) < none:
-        i = pairs.index(low)
-        parts[i] += parts.pop(i + 1)
-        pairs.pop(i)
-        if i < len(pairs):
-            pairs[i] = get(parts[i] + parts[i + 1], none)
-        if i:
-            pairs[i - 1] = get(parts[i - 1] + parts[i], none)
-    return [ranks[p] for p in parts]
-
-
-def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """As ``merge``, with the pairs in a heap: near-linear time, for pieces of any length."""
-    n = len(piece)
-    parts: list[bytes | None] = [piece[i : i + 1] for i in range(n)]
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    waiting = [(ranks[piece[i : i + 2]], i) for i in range(n - 1) if piece[i : i + 2] in ranks]
-    heapify(waiting)
-    while waiting:
-        rank, i = heappop(waiting)
-        j = after[i]
-        if parts[i] is None or j == n or ranks.get(parts[i] + parts[j]) != rank:
-            continue  # one of the two has been merged meanwhile
-        parts[i] += parts[j]
-        parts[j] = None
-        after[i] = k = after[j]
-        if k < n:
-            before[k] = i
-            if (r := ranks.get(parts[i] + parts[k])) is not None:
-                heappush(waiting, (r, i))
-        if (h := before[i]) >= 0 and (r := ranks.get(parts[h] + parts[i])) is not None:
-            heappush(waiting, (r, h))
-    return [ranks[p] for p in parts if p is not None]
-
-
-class _Pieces(dict):
-    """Piece to the bytes of its ids (32 bits each), merged on first use."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = array("i", merge(piece.encode(), self.ranks)).tobytes()
-        return ids
-
-
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
-    """The text's token ids as an array; an empty array for NULL and the empty text."""
+    """The text's token ids as an array; an empty array for NULL and the empty text.
+
+    No token is special: text that looks like one is encoded like any other.
+    """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        split, known = regex.compile(pattern).findall, _Pieces(shared.value)
+        coder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
         for texts in batches:
-            out = []
-            for text in texts:
-                out.append(np.frombuffer(b"".join(map(known.__getitem__, split(text or ""))), np.int32))
-                if len(known) > REMEMBERED:
-                    known.clear()
-            yield pd.Series(out, dtype=object)
+            yield pd.Series([np.array(coder.encode_ordinary(t or ""), np.int32) for t in texts], dtype=object)
 
     return ids(text)
 
 
 def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for; NULL gives no bytes."""
+    """The bytes that token ids stand for, one piece after the other; NULL gives no bytes."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)
 
