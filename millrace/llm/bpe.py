@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import base64
 import os
-from typing import Iterator
+from itertools import chain
+from typing import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.session import ship_package
 from millrace.sources.tables import read_table
@@ -23,6 +25,8 @@ from millrace.sources.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, words, numbers, other signs (each with a space before it), and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts that a task encodes before it hands them on.
+TEXTS_AT_ONCE = 200
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -31,42 +35,34 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
-    """The text's token ids as an array; an empty array for NULL and the empty text.
+def tokenized(docs: DataFrame, tokenizer_dir: str, rank_file: str = RANK_FILE, pattern: str = PATTERN) -> DataFrame:
+    """``docs`` with ``ids`` (array of int, from ``text``) and ``decoded`` (binary, joined from the ids' tokens).
 
-    No token is special: text that looks like one is encoded like any other.
+    NULL and empty texts have no ids and decode to no bytes. No token is special: text that looks like one
+    is encoded like any other. Columns of these names are replaced, all others pass through. A task holds
+    the ids of a few hundred texts at a time.
     """
+    spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(load_ranks(os.path.join(tokenizer_dir, rank_file)))
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
-        for texts in batches:
-            yield pd.Series([np.array(coder.encode_ordinary(t or ""), np.int32) for t in texts], dtype=object)
-
-    return ids(text)
-
-
-def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for, one piece after the other; NULL gives no bytes."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(ranks)
-
-    @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = {rank: piece for piece, rank in shared.value.items()}.__getitem__
-        for rows in batches:
-            yield pd.Series([b"" if r is None else b"".join(map(token, r.tolist())) for r in rows], dtype=object)
-
-    return joined(ids)
-
-
-def tokenized(docs: DataFrame, tokenizer_dir: str, rank_file: str = RANK_FILE) -> DataFrame:
-    """``docs`` with ``ids`` (array of int) and ``decoded`` (binary, the text's bytes again)."""
-    spark, ranks = docs.sparkSession, load_ranks(os.path.join(tokenizer_dir, rank_file))
-    coded = docs.withColumn("ids", encode(spark, F.col("text"), ranks))
-    return coded.withColumn("decoded", decode(spark, F.col("ids"), ranks))
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = [coder.encode_ordinary(text or "") for text in part["text"].to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))
+                decoded = pa.array([b"".join(map(token, row)) for row in ids], pa.binary())
+                columns = [*part.columns, pa.ListArray.from_arrays(pa.array(ends), flat), decoded]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "ids", "decoded"])
+
+    plain = docs.drop("ids", "decoded")
+    schema = T.StructType([*plain.schema, T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.BinaryType())])
+    return plain.mapInArrow(code, schema)
 
 
 def token_digests(coded: DataFrame) -> DataFrame:
