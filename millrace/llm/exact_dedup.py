@@ -98,7 +98,7 @@ def exact_duplicates(spark: SparkSession, path: str, target: str | None = None,
 
     text = normalized(F.col("text"))
     docs = spark.read.parquet(path).select("doc_id", text.alias("text"), digest(text).alias("digest"))
-    hits = docs.join(repeated.select("digest"), "digest")
+    hits = docs.join(repeated.select("digest").hint("merge"), "digest")  # the same plan at every size
     compared = hits.groupBy("digest").agg(F.min("text").alias("first"), F.max("text").alias("last"))
     compared.where("first <> last").select("digest").write.parquet(f"{work}/collisions")
     collisions = spark.read.parquet(f"{work}/collisions")
