@@ -14,12 +14,17 @@ def decode_utf8(binary: Column) -> Column:
 
 def render_double(c: Column) -> Column:
     """Shortest decimal text that reads back as the same double, in plain notation with at least one
-    digit after the point (``10.0``, ``-0.51``, ``12345678.0``). Values too large or too small for
-    plain notation within 38 digits keep the JVM's exponent form."""
+    digit after the point (``10.0``, ``-0.51``, ``12345678.0``). The JVM's digits are kept; for very large
+    and very small values, which it writes with an exponent, the point is moved in the text."""
     text = c.cast("string")
-    plain = text.try_cast(T.DecimalType(38, 18)).cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E") & plain.isNotNull(), trimmed).otherwise(text)
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    power = F.when(part(4) != "", part(4)).cast("int")
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    after = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(after == "", "0").otherwise(after))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(part(1), F.when(power < 0, small).otherwise(large)))
 
 
 def render_value(c: Column, data_type: T.DataType, null_text: str = "null") -> Column:

@@ -142,8 +142,11 @@ def range_bounds(records: DataFrame, n: int) -> DataFrame:
 
 
 def sort_records(records: DataFrame) -> DataFrame:
-    """All records in ascending unsigned key order (a range-partitioned global sort)."""
-    return records.orderBy("key")
+    """All records in ascending unsigned key order (a range-partitioned global sort).
+
+    Records of one key follow their values, so a frequent key is spread over several tasks.
+    """
+    return records.orderBy("key", "value")
 
 
 def validate_order(records: DataFrame, file_col: str = "file", pos_col: str = "pos", chunk_records: int = 1 << 20) -> DataFrame:

@@ -38,17 +38,13 @@ def compact_small_files(spark: SparkSession, root: str, out: str, target_bytes:
                         line_sep: str = "\n", input_line_sep: str | None = None) -> DataFrame:
     """Rewrite the tree's lines as about ceil(total bytes / target) files; return the lines read back.
 
-    Total bytes are the bytes of the lines plus one separator each (one pass, no shuffle). The scan
-    already packs small files into large splits, so when it yields more splits than output files
-    they are merged without a shuffle (``coalesce``); only when it yields fewer (large compressed
-    files) are the lines spread round-robin. The input files stay in place.
+    Total bytes are the bytes of the lines plus one separator each. Lines are dealt evenly to the
+    output files, whatever the sizes of the input files. The input files stay in place.
     """
     lines = tr.text_lines(spark, root, line_sep=input_line_sep).select("value")
     total = lines.agg(F.coalesce(F.sum(F.octet_length("value") + F.lit(len(line_sep.encode()))), F.lit(0)).alias("b")).first().b
     n_files = max(1, math.ceil(total / target_bytes))
-    splits = lines.rdd.getNumPartitions()
-    packed = lines.coalesce(n_files) if splits >= n_files else lines.repartition(n_files)
-    packed.write.option("lineSep", line_sep).text(files.as_uri(out))
+    lines.repartition(n_files).write.option("lineSep", line_sep).text(files.as_uri(out))
     return spark.read.option("lineSep", line_sep).text(files.as_uri(out))
 
 

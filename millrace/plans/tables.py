@@ -51,9 +51,12 @@ def _store_layout(spark: SparkSession, warehouse: str):
 
 
 def export_report(spark: SparkSession, warehouse: str) -> DataFrame:
-    """One-row report of the keyed table's layout, definition and partition count."""
+    """One-row report of the keyed table's layout, definition and partition count, written and read back."""
     layout, cql = _store_layout(spark, warehouse)
-    return tbl.export_report(read_table(spark, warehouse, "keyed_rows"), STORE_KEYSPACE, STORE_TABLE, layout, cql)
+    report = tbl.export_report(read_table(spark, warehouse, "keyed_rows"), STORE_KEYSPACE, STORE_TABLE, layout, cql)
+    path = fresh_dir(spark, "export_report")
+    write_report(report, path)
+    return spark.read.schema(report.schema).json(files.as_uri(path))
 
 
 REPORT_SCHEMA = T.StructType(
@@ -75,7 +78,7 @@ def run_export_table_text(spark: SparkSession, warehouse: str, table: str = "cus
     tbl.export_lines(rows).write.text(files.as_uri(f"{out}/data"))
     layout, cql = tbl.layout_from_schema(rows.schema, "warehouse", table, [partition_key])
     write_report(tbl.export_report(rows, "warehouse", table, layout, cql), f"{out}/report")
-    return spark.read.text(files.as_uri(f"{out}/data")).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(files.as_uri(f"{out}/data")).withColumnRenamed("value", "line")
 
 
 def export_table_text(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -47,8 +47,17 @@ class BatchFolder:
                 return path
         return None
 
-    def write(self, batch_id: int, write: Callable[[str], None]) -> str:
-        """Run ``write(path)`` for the batch unless it is already committed; return the committed path."""
+    def next_batch(self) -> int:
+        """The first number after all batches that were ever begun."""
+        return max(self.batches(), default=-1) + 1
+
+    def write(self, batch_id: int | None, write: Callable[[str], None]) -> str:
+        """Run ``write(path)`` for the batch unless it is already committed; return the committed path.
+
+        Without a number the batch is a new one.
+        """
+        if batch_id is None:
+            batch_id = self.next_batch()
         done = self.committed_attempt(batch_id)
         if done is not None:
             return done
@@ -73,6 +82,18 @@ class BatchFolder:
         return out
 
 
+def first_batch(checkpoint: str, *folders: BatchFolder) -> int:
+    """The number that batch 0 of a stream has in the folders it writes to.
+
+    A new stream goes on after the batches that are there. Its start is kept beside its checkpoint, so a
+    restarted stream finds its own batches again.
+    """
+    marker = f"{checkpoint.rstrip('/')}/first-batch"
+    if not files.exists(marker):
+        files.write_bytes(marker, str(max(folder.next_batch() for folder in folders)).encode())
+    return int(files.read_bytes(marker))
+
+
 def _read_batches(spark: SparkSession, folder: BatchFolder, read: Callable[[list[str]], DataFrame], empty: T.StructType) -> DataFrame:
     paths = folder.committed_paths()
     if not paths:
@@ -110,7 +131,7 @@ class KeyedTable:
         self.fmt = fmt
         self.options = dict(options or {})
 
-    def upsert(self, df: DataFrame, batch_id: int = 0) -> DataFrame:
+    def upsert(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Write the rows whose key columns are all non-NULL; return the rejected rows (lazy)."""
         ok = F.lit(True)
         for k in self.key:
@@ -145,7 +166,7 @@ class DocumentIndex:
         self.fmt = fmt
         self.options = dict(options or {})
 
-    def index(self, docs: DataFrame, batch_id: int = 0) -> str:
+    def index(self, docs: DataFrame, batch_id: int | None = None) -> str:
         """Index ``docs`` with columns ``_id`` and ``_source`` (the document's JSON text).
 
         With ``fmt`` (a search-index data source) the JSON texts are sent as documents under their
@@ -156,14 +177,14 @@ class DocumentIndex:
             return self.options.get("path", "")
         return self.folder.write(batch_id, lambda path: docs.select("_id", "_source").write.json(files.as_uri(path)))
 
-    def index_rows(self, rows: DataFrame, id_col: Column | None = None, batch_id: int = 0) -> str:
+    def index_rows(self, rows: DataFrame, id_col: Column | None = None, batch_id: int | None = None) -> str:
         """Index each row as a JSON document whose fields are the column names."""
         doc_id = id_col if id_col is not None else F.expr("uuid()")
         docs = rows.select(doc_id.cast("string").alias("_id"), F.to_json(F.struct(*rows.columns)).alias("_source"))
         return self.index(docs, batch_id)
 
     def raw(self, spark: SparkSession) -> DataFrame:
-        return _read_batches(spark, self.folder, lambda ps: spark.read.schema(INDEX_SCHEMA).json(*ps), INDEX_SCHEMA)
+        return _read_batches(spark, self.folder, lambda ps: spark.read.schema(INDEX_SCHEMA).json(ps), INDEX_SCHEMA)
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """``_id`` and ``_source`` of every live document."""

@@ -12,12 +12,15 @@ A file whose length is not a multiple of the record size makes planning fail wit
 Writer ``fixed_records``: each task writes its partition's records to a temporary file; the job
 commit publishes ``part-<partition>.rec`` files, so a failed or speculative attempt leaves nothing
 visible and file names follow partition order (a range-partitioned sort writes files whose
-concatenation in name order is sorted). Empty partitions write no file.
+concatenation in name order is sorted). Empty partitions write no file. A folder that holds records
+already is refused.
 """
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,8 +64,7 @@ class FixedRecordReader(DataSourceReader):
 
     def partitions(self):
         listed = sorted(
-            (i for i in files.list_files(self.path) if not i.base_name.startswith(("_", "."))),
-            key=lambda i: i.path,
+            (i for i in files.list_files(self.path) if not self._hidden(i.path)), key=lambda i: i.path
         )
         ranges, index = [], 0
         for info in listed:
@@ -75,8 +77,14 @@ class FixedRecordReader(DataSourceReader):
             index += size // self.record
         return ranges or [RecordRange("", 0, 0, 0)]
 
+    def _hidden(self, path: str) -> bool:
+        """Whether the file, or a folder between it and the root, starts with ``_`` or a dot."""
+        _, root = files.resolve(self.path)
+        below = path[len(root.rstrip("/")) :] or posixpath.basename(path)
+        return any(part.startswith(("_", ".")) for part in below.split("/"))
+
     def _uri(self, path: str) -> str:
-        if "://" in self.path:
+        if "://" in self.path and not self.path.startswith("file:"):
             return self.path.split("://", 1)[0] + "://" + path.lstrip("/")
         return files.as_uri(path)
 
@@ -148,14 +156,15 @@ class FixedRecordWriter(DataSourceArrowWriter):
                 out.close()
         if out is None:
             return WrittenFile("", "", 0)
-        return WrittenFile(temp, f"{self.path}/part-{pid:05d}.rec", written)
+        return WrittenFile(temp, f"{self.path}/part-{pid:010d}.rec", written)
 
     def commit(self, messages):
-        for m in messages:
-            if m is not None and m.temp:
-                fs, src = files.resolve(m.temp)
-                _, dst = files.resolve(m.final)
-                fs.move(src, dst)
+        def publish(m):
+            fs, src = files.resolve(m.temp)
+            fs.move(src, files.resolve(m.final)[1])
+
+        with ThreadPoolExecutor(32) as pool:
+            list(pool.map(publish, [m for m in messages if m is not None and m.temp]))
         files.write_bytes(f"{self.path}/_SUCCESS", b"")
 
     def abort(self, messages):
@@ -193,4 +202,6 @@ def read_records(spark, path: str, split_records: int = 1 << 20):
 def write_records(df, path: str) -> None:
     """Write ``key`` then ``value`` of every row, unframed, one file per partition."""
     register(df.sparkSession)
+    if any(not i.base_name.startswith(("_", ".")) for i in files.list_dir(path)):
+        raise FileExistsError(f"{path} holds records already")
     df.select("key", "value").write.format(FORMAT).mode("append").save(path)

@@ -24,24 +24,13 @@ def _assert_common_properties(plan: str) -> None:
     assert "batch_ms" not in re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
 
 
-def test_feature_plan_for_bounded_series(spark, sf001):
-    """Series that fit one task: sample rows are shuffled once, by series, and never again."""
+def test_feature_plan(spark, sf001):
+    """Rows are shuffled by (series, hour) and by window key once each; series are never gathered whole."""
     plan = _plan(spark, sensors.activity_features(spark, sf001))
     _assert_common_properties(plan)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert len(exchanges) == 1 and "session_start" not in exchanges[0]
-
-
-def test_feature_plan_for_large_series(spark, sf001):
-    """Bucketed plan: rows are shuffled once by (series, hour) and once by window key."""
-    from millrace.operators import features as feat
-    from millrace.operators import timeseries as tsr
-
-    rows = tsr.series_rows(sensors.samples(spark, sf001))
-    plan = _plan(spark, feat.window_features(tsr.windowed_samples(tsr.sessionize(rows))))
-    _assert_common_properties(plan)
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert sum("window_idx" in e for e in exchanges) == 1
+    assert any("_bucket" in e for e in exchanges)
 
 
 def test_rollup_is_partial_then_final(spark, sf001):

@@ -62,10 +62,8 @@ def test_both_plans_agree(spark, sf001, data_root):
         whole = tsr.sessionize_by_series(rows).select(*cols)
         bucketed = tsr.sessionize(rows).select(*cols)
         assert whole.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(whole).count() == 0
-    small = plans.sessionize_rows(tsr.series_rows(plans.samples(spark, sf001)), series_task_rows=10)
-    assert "_bucket" in small._jdf.queryExecution().optimizedPlan().toString()
-    default = plans.sessionize_rows(tsr.series_rows(plans.samples(spark, sf001)))
-    assert "_bucket" not in default._jdf.queryExecution().optimizedPlan().toString()
+    job = plans.sessioned(spark, sf001)
+    assert "_bucket" in job._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_series_slice_is_ordered(spark, sf001):
