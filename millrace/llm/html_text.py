@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.sampling import hashed_sample
 from millrace.session import ship_package
 from millrace.sources.tables import read_table
 
-#: Labelled pages that the weights are fitted on, at most.
+#: Pages among which the labelled ones are used to fit the weights.
 FIT_PAGES = 2000
 #: Words that a tag costs for each unit of log odds of standing outside the main text.
 WORDS_PER_LOG_ODDS = 10.0
@@ -109,7 +110,7 @@ def count_tags(html: str | None) -> Counter:
 
 
 def fit_tag_costs(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, float]:
-    """What each tag costs in words, from ``fit_pages`` labelled pages at most, chosen by a hash of ``html``."""
+    """What each tag costs in words, from the labelled ones of ``fit_pages`` pages, chosen by a hash of ``html``."""
     ship_package(pages.sparkSession)
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,8 +118,7 @@ def fit_tag_costs(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, flo
             total = sum((count_tags(html) for html in batch["html"]), Counter())
             yield pd.DataFrame([(*k, n) for k, n in total.items()], columns=["tag", "inside", "n"])
 
-    labelled = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    sample = labelled.orderBy(F.xxhash64("html")).limit(fit_pages)
+    sample = hashed_sample(pages.select("html"), "html", fit_pages)
     counts = sample.mapInPandas(count, "tag string, inside boolean, n long").groupBy("tag").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n")))
     )

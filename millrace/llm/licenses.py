@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.sampling import hashed_sample
 from millrace.session import ship_package
 from millrace.sources.tables import read_table
 
@@ -206,8 +207,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 def license_paragraphs(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every licence notice among the documents, with its family."""
     docs = read_table(spark, warehouse, "documents").select("doc_id", "text")
-    order = F.xxhash64("doc_id")
-    chosen = F.broadcast(docs.select("doc_id").distinct().orderBy(order).limit(FIT_TEXTS))
+    chosen = F.broadcast(hashed_sample(docs.select("doc_id"), "doc_id", FIT_TEXTS).distinct())
     lines = docs.join(chosen, "doc_id").select(F.explode(F.split("text", "\n")).alias("line")).where("line <> ''")
     sample = lines.distinct().orderBy(F.xxhash64("line")).limit(FIT_PARAGRAPHS)
     return scan_licenses(docs, fit_licenses([r["line"] for r in sample.collect()]))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.sampling import hashed_sample
 from millrace.session import ship_package
 from millrace.sources.tables import read_table
 
@@ -134,9 +135,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_toxic: int = FIT_TOXIC,
     ship_package(docs.sparkSession)
     known = labels.where(~is_held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    order = F.xxhash64("doc_id")
-    toxic = known.where("toxic = 1").select("doc_id").distinct().orderBy(order).limit(fit_toxic)
-    others = docs.where(~is_held_out(F.col("doc_id"))).select("doc_id").orderBy(order).limit(fit_unlabelled)
+    toxic = hashed_sample(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", fit_toxic)
+    others = hashed_sample(docs.where(~is_held_out(F.col("doc_id"))).select("doc_id"), "doc_id", fit_unlabelled)
     chosen = toxic.withColumn("toxic", F.lit(True)).union(others.withColumn("toxic", F.lit(False)))
 
     def split(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
