@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.timeseries import WINDOW_KEY, label_of
+from millrace.operators.timeseries import SERIES, WINDOW_KEY, label_of
 
 FEATURES = [
     "mean_x", "mean_y", "mean_z",
@@ -79,5 +79,18 @@ def window_features(windowed: DataFrame, legacy: bool = False) -> DataFrame:
     return feats.select(*WINDOW_KEY, label_of(F.col("activity")).alias("label"), *FEATURES)
 
 
+def session_drift(features: DataFrame) -> DataFrame:
+    """Change of each feature's session mean from one recording session with windows to the next.
+
+    NULL features don't count towards a mean; a change is NULL if either session has no mean. The first
+    session of a series has no row.
+    """
+    sessions = features.groupBy(*SERIES, "session_start").agg(*[F.avg(f).alias(f) for f in FEATURES])
+    ordered = Window.partitionBy(*SERIES).orderBy("session_start")
+    changes = [(F.col(f) - F.lag(f).over(ordered)).alias(f"d_{f}") for f in FEATURES]
+    before = F.lag("session_start").over(ordered).alias("prev_session_start")
+    return sessions.select(*SERIES, "session_start", before, *changes).where(F.col("prev_session_start").isNotNull())
+
+
 def single_feature(features: DataFrame, names: list[str]) -> DataFrame:
     return features.select(*WINDOW_KEY, *names)

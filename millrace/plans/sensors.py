@@ -113,6 +113,17 @@ def activity_features(spark: SparkSession, warehouse: str) -> DataFrame:
     return feat.window_features(windowed(spark, warehouse))
 
 
+def unlabelled_features(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Window features of each wearer's whole recording, whatever activity the samples are labelled with."""
+    rows = samples(spark, warehouse).where(F.col("timestamp").isNotNull()).withColumn("activity", F.lit("unknown"))
+    return feat.window_features(tsr.windowed_samples(tsr.sessionize(rows)))
+
+
+def window_feature_drift(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How each wearer's features change between recordings of one activity: a sign of a moved sensor."""
+    return feat.session_drift(activity_features(spark, warehouse))
+
+
 def activity_features_legacy(spark: SparkSession, warehouse: str) -> DataFrame:
     return feat.window_features(legacy_windowed(spark, warehouse), legacy=True)
 
@@ -277,3 +288,13 @@ AXIS_MEAN_SQL = f"SELECT {_KEY}, mean_x, mean_y, mean_z FROM ({ACTIVITY_FEATURES
 AXIS_VARIANCE_SQL = f"SELECT {_KEY}, var_x, var_y, var_z FROM ({ACTIVITY_FEATURES_SQL}) f"
 AXIS_MEAN_ABS_DEV_SQL = f"SELECT {_KEY}, mad_x, mad_y, mad_z FROM ({ACTIVITY_FEATURES_SQL}) f"
 MEAN_RESULTANT_SQL = f"SELECT {_KEY}, resultant FROM ({ACTIVITY_FEATURES_SQL}) f"
+
+WINDOW_FEATURE_DRIFT_SQL = f"""
+WITH s AS (
+  SELECT user_id, activity, session_start, {", ".join(f"avg({f}) AS {f}" for f in feat.FEATURES)}
+  FROM ({ACTIVITY_FEATURES_SQL}) f GROUP BY user_id, activity, session_start
+)
+SELECT user_id, activity, session_start, lag(session_start) OVER w AS prev_session_start,
+       {", ".join(f"{f} - lag({f}) OVER w AS d_{f}" for f in feat.FEATURES)}
+FROM s WINDOW w AS (PARTITION BY user_id, activity ORDER BY session_start) QUALIFY prev_session_start IS NOT NULL
+"""

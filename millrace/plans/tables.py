@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators import tables as tbl
+from millrace.operators.timeseries import ACTIVITIES
 from millrace.session import fresh_dir
 from millrace.sources import files
 from millrace.sources.batch_store import DocumentIndex, KeyedTable
@@ -115,15 +116,20 @@ def export_partitioned(spark: SparkSession, warehouse: str) -> DataFrame:
     return run_export_partitioned(spark, warehouse)
 
 
-def run_export_keyed_table(spark: SparkSession, warehouse: str, keyspace: str = STORE_KEYSPACE,
-                           table: str = STORE_TABLE, output: str | None = None) -> DataFrame:
-    """Whole export job: current table, layout, single or partitioned export, report."""
-    out = (output or fresh_dir(spark, "export_keyed_table")).rstrip("/")
-    layout, cql = tbl.layout_of(read_table(spark, warehouse, "table_columns"), keyspace, table)
-    writes = read_table(spark, warehouse, table)
-    key = layout["partition_key"] + layout["clustering"]
-    current = tbl.current_rows(writes, key, KEYED_ROWS_ORDER) if table == STORE_TABLE else writes
+def run_export_keyed_table(spark: SparkSession, writes: DataFrame, columns: DataFrame, keyspace: str, table: str,
+                           version: list[str], output: str) -> DataFrame:
+    """Whole export job: current table, layout, single or partitioned export, report.
+
+    ``writes`` are all writes to the table, ``columns`` describes the key layout of the store's tables. Of
+    the writes to one key, the one with the greatest ``version`` columns counts; without any, all rows do.
+    The export goes to ``output``: ``data``, and ``report``.
+    """
+    out = output.rstrip("/")
+    layout, cql = tbl.layout_of(columns, keyspace, table)
     keys = layout["partition_key"]
+    names = [name for kind in tbl.KINDS for name in layout[kind]]
+    current = tbl.current_rows(writes, keys + layout["clustering"], version) if version else writes
+    current = current.select(*names)
     if len(keys) == 1:
         branch = "single"
         tbl.export_lines(current).write.text(files.as_uri(f"{out}/data"))
@@ -150,7 +156,34 @@ def run_export_keyed_table(spark: SparkSession, warehouse: str, keyspace: str =
 
 
 def export_keyed_table(spark: SparkSession, warehouse: str) -> DataFrame:
-    return run_export_keyed_table(spark, warehouse)
+    """Export the keyed table as it stands and sum up what was written."""
+    writes, columns = read_table(spark, warehouse, STORE_TABLE), read_table(spark, warehouse, "table_columns")
+    out = fresh_dir(spark, "export_keyed_table")
+    return run_export_keyed_table(spark, writes, columns, STORE_KEYSPACE, STORE_TABLE, KEYED_ROWS_ORDER, out)
+
+
+def sensor_table_export(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Export the sensor table, one directory per wearer and activity, and read the lines back.
+
+    Samples of an unknown activity go to ``quarantine``.
+    """
+    out = (output or fresh_dir(spark, "sensor_table_export")).rstrip("/")
+    writes, columns = read_table(spark, warehouse, "accel_samples"), read_table(spark, warehouse, "table_columns")
+    known = F.coalesce(F.col("activity").isin(*ACTIVITIES), F.lit(False))
+    writes.where(~known).write.parquet(files.as_uri(f"{out}/quarantine"))
+    version = ["batch_ms", "acc_x", "acc_y", "acc_z"]
+    summary = run_export_keyed_table(spark, writes.where(known), columns, "sensors", "accel_samples", version, out).first()
+    if not summary.written:
+        raise ValueError(f"{summary.collisions} partition keys share a directory name; nothing was exported")
+    if not summary.lines:
+        return spark.createDataFrame([], "dir string, line string")
+    lines = spark.read.schema("value string, dir string").option("lineSep", "\n").text(files.as_uri(f"{out}/data"))
+    return lines.select("dir", F.col("value").alias("line"))
+
+
+def compact_keyed_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """Rewrite the keyed table's batches into one folder and return that folder's rows."""
+    return spark.read.schema(KEYED_ROWS).parquet(files.as_uri(table.compact(spark, KEYED_ROWS)))
 
 
 def run_wide_partition_generate(spark: SparkSession, warehouse: str, table_path: str | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ appends are upserts, and a read keeps the latest row per key.
 
 from __future__ import annotations
 
-from typing import Callable
+import json
+from typing import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +50,17 @@ class BatchFolder:
 
     def next_batch(self) -> int:
         """The first number after all batches that were ever begun."""
-        return max(self.batches(), default=-1) + 1
+        return max([*self.batches(), *self.compacted()[1]], default=-1) + 1
 
     def write(self, batch_id: int | None, write: Callable[[str], None]) -> str:
         """Run ``write(path)`` for the batch unless it is already committed; return the committed path.
 
         Without a number the batch is a new one.
         """
+        compact, covered = self.compacted()
         if batch_id is None:
             batch_id = self.next_batch()
-        done = self.committed_attempt(batch_id)
+        done = compact if batch_id in covered else self.committed_attempt(batch_id)
         if done is not None:
             return done
         attempt = len(self._attempts(batch_id))
@@ -73,9 +75,36 @@ class BatchFolder:
                 ids.append(int(info.base_name.split("=", 1)[1]))
         return sorted(ids)
 
+    def _compactions(self) -> list[int]:
+        names = [info.base_name for info in files.list_dir(self.root)]
+        return sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("compact=")), reverse=True)
+
+    def compacted(self) -> tuple[str | None, frozenset[int]]:
+        """The folder of the latest complete compaction, and the batches whose rows it holds."""
+        for n in self._compactions():
+            path = f"{self.root}/compact={n}"
+            if files.exists(f"{path}/rows/{_SUCCESS}"):
+                return f"{path}/rows", frozenset(json.loads(files.read_bytes(f"{path}/batches.json")))
+        return None, frozenset()
+
+    def compact(self, batches: Iterable[int], write: Callable[[str], None]) -> str:
+        """Let one folder, filled by ``write(path)``, stand for ``batches`` from now on.
+
+        The batches are retired by Spark's marker in the new folder, so a failed run changes nothing, and
+        batches written meanwhile stay. Retired folders are no longer read; none is deleted.
+        """
+        path = f"{self.root}/compact={max(self._compactions(), default=-1) + 1}"
+        files.write_bytes(f"{path}/batches.json", json.dumps(sorted(batches)).encode())
+        write(f"{path}/rows")
+        return f"{path}/rows"
+
     def committed_paths(self) -> list[tuple[int, str]]:
+        """Number and folder of each committed batch that isn't part of a compaction."""
+        covered = self.compacted()[1]
         out = []
         for b in self.batches():
+            if b in covered:
+                continue
             path = self.committed_attempt(b)
             if path is not None:
                 out.append((b, path))
@@ -94,10 +123,10 @@ def first_batch(checkpoint: str, *folders: BatchFolder) -> int:
     return int(files.read_bytes(marker))
 
 
-def _read_batches(spark: SparkSession, folder: BatchFolder, read: Callable[[list[str]], DataFrame], empty: T.StructType) -> DataFrame:
-    paths = folder.committed_paths()
+def _read_batches(spark: SparkSession, paths: list[tuple[int, str]], read: Callable[[list[str]], DataFrame],
+                  empty: T.StructType) -> DataFrame:
     if not paths:
-        return spark.createDataFrame([], empty.add("_batch", T.LongType()))
+        return spark.createDataFrame([], T.StructType([*empty.fields, T.StructField("_batch", T.LongType())]))
     # One read over all committed folders; the batch id is recovered from each file's path.
     df = read([files.as_uri(p) for _, p in paths])
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1).cast("long")
@@ -147,9 +176,28 @@ class KeyedTable:
         """The table as it stands: one row per key, greatest version then latest batch winning."""
         if self.fmt:
             return spark.read.format(self.fmt).options(**self.options).load().select(*schema.fieldNames())
-        raw = _read_batches(spark, self.folder, lambda ps: spark.read.schema(schema).parquet(*ps), schema)
-        current = latest_per_key(raw, self.key, [*self.version, "_batch"])
-        return current.drop("_batch")
+        return self._current(spark, schema)[0].drop("_batch")
+
+    def _current(self, spark: SparkSession, schema: T.StructType) -> tuple[DataFrame, set[int]]:
+        """The current rows with the batch each was written in, and the batches read for them."""
+        compact, covered = self.folder.compacted()
+        paths = [(b, p) for b, p in self.folder.committed_paths() if b not in covered]
+        rows = _read_batches(spark, paths, lambda ps: spark.read.schema(schema).parquet(*ps), schema)
+        if compact:
+            batch = T.StructField("_batch", T.LongType())
+            rows = rows.union(spark.read.schema(T.StructType([*schema.fields, batch])).parquet(files.as_uri(compact)))
+        return latest_per_key(rows, self.key, [*self.version, "_batch"]), covered | {b for b, _ in paths}
+
+    def compact(self, spark: SparkSession, schema: T.StructType) -> str:
+        """Rewrite all batches into one folder that holds the current row of each key; return the folder.
+
+        The table reads the same before and after. Each row keeps the number of its batch, so a later write
+        wins or loses as if nothing had been rewritten.
+        """
+        if self.fmt:
+            raise ValueError("a store behind a connector compacts itself")
+        current, batches = self._current(spark, schema)
+        return self.folder.compact(batches, lambda path: current.write.parquet(files.as_uri(path)))
 
 
 INDEX_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), T.StructField("_source", T.StringType())])
@@ -184,7 +232,10 @@ class DocumentIndex:
         return self.index(docs, batch_id)
 
     def raw(self, spark: SparkSession) -> DataFrame:
-        return _read_batches(spark, self.folder, lambda ps: spark.read.schema(INDEX_SCHEMA).json(ps), INDEX_SCHEMA)
+        if self.fmt:
+            found = spark.read.format(self.fmt).options(**self.options).load()
+            return found.select("_id", "_source", F.lit(0).cast("long").alias("_batch"))
+        return _read_batches(spark, self.folder.committed_paths(), lambda ps: spark.read.schema(INDEX_SCHEMA).json(ps), INDEX_SCHEMA)
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """``_id`` and ``_source`` of every live document."""

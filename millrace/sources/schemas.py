@@ -112,6 +112,7 @@ CUSTOMER = T.StructType(
 TABLES = {
     "accel_samples": ACCEL_SAMPLES,
     "metric_messages": TOPIC_MESSAGES,
+    "agent_messages": TOPIC_MESSAGES,
     "ingest_messages": TOPIC_MESSAGES,
     "source_files": FILE_LISTING,
     "stored_objects": OBJECT_LISTING,

@@ -25,6 +25,7 @@ CASES = [
     (plans.peak_samples, plans.PEAK_SAMPLES_SQL),
     (plans.peak_samples_legacy, plans.PEAK_SAMPLES_LEGACY_SQL),
     (plans.activity_features, plans.ACTIVITY_FEATURES_SQL),
+    (plans.window_feature_drift, plans.WINDOW_FEATURE_DRIFT_SQL),
     (plans.activity_features_legacy, plans.ACTIVITY_FEATURES_LEGACY_SQL),
     (plans.peak_interval, plans.PEAK_INTERVAL_SQL),
     (plans.axis_mean, plans.AXIS_MEAN_SQL),

@@ -128,3 +128,47 @@ def test_export_job_and_report(spark, sf001):
     summary = export_keyed_table(spark, sf001).first()
     assert summary.branch == "partitioned" and summary.partitions > 0
     assert export_report(spark, sf001).first().partitions == summary.partitions
+
+
+def test_a_longer_episode_replaces_the_one_indexed_before(spark, scratch):
+    index = DocumentIndex(f"{scratch}/episodes")
+    alerts = spark.createDataFrame([(s, h, "cpu", m) for s, h, m in [(20, None, 5.0), (30, None, 1.0), (50, "a", 2.0), (10, None, 3.0)]],
+                                   "s int, host string, plugin string, metric double")
+    alerts = alerts.withColumn("batch_start", F.timestamp_seconds("s"))
+    for seen in (alerts.where("s > 10"), alerts):
+        jobs.index_alert_episodes(spark, seen, index)
+    found = {(r.host, int(r.episode_start.timestamp()), int(r.episode_end.timestamp()), r.intervals, r.peak)
+             for r in jobs.read_episodes(spark, index).collect()}
+    assert found == {(None, 10, 40, 3, 99.0), ("a", 50, 60, 1, 98.0)}
+
+
+def test_offsets_are_logged_batch_by_batch(spark, scratch):
+    schema = "topic string, partition int, offset long"
+    for offset in ([5, 6], [11], [9, 5]):
+        spark.createDataFrame([("t", 0, o) for o in offset], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/offsets")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/offsets")
+    ends = spark.createDataFrame([("t", 0, 12), ("t", 1, 2)], "topic string, partition int, end long")
+    log = jobs.topic_offsets(stream, ends, f"{scratch}/offset-log", f"{scratch}/offset-checkpoint", {"availableNow": True})
+    assert [tuple(r) for r in log.report(spark).collect()] == [("t", 0, 5, 11, 4, 3, 2, 2)]
+    assert len(log.unread.batches()) == 3
+    assert {(r.partition, r.seen, r.unread) for r in log.latest_unread(spark).collect()} == {(0, 11, 1), (1, None, 3)}
+
+
+def test_compaction_leaves_the_table_as_it_was(spark, scratch):
+    table = KeyedTable(f"{scratch}/compacted", key=["k"], version=["v"])
+    rows = lambda *r: spark.createDataFrame(r, "k int, v int, data string")
+    schema = rows((0, 0, "")).schema
+    read = lambda: sorted(map(tuple, table.read(spark, schema).collect()))
+    table.upsert(rows((1, 1, "old"), (2, 5, None)))
+    table.upsert(rows((1, 2, "new"), (3, 1, "same")))
+    with pytest.raises(RuntimeError):
+        table.folder.compact([0, 1], lambda path: (_ for _ in ()).throw(RuntimeError("disk full")))
+    before = read()
+    folder = table.compact(spark, schema)
+    assert read() == before == sorted(map(tuple, spark.read.parquet(folder).select("k", "v", "data").collect()))
+    table.upsert(rows((1, 1, "late"), (2, 6, "won"), (3, 1, "tie")))
+    table.upsert(rows((9, 9, "replayed")), batch_id=0)
+    after = [(1, 2, "new"), (2, 6, "won"), (3, 1, "tie")]
+    assert read() == after
+    table.compact(spark, schema)
+    assert read() == after and table.folder.committed_paths() == []

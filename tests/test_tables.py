@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
 from millrace.operators import tables as tbl
+from millrace.operators.timeseries import ACTIVITIES
 from millrace.plans import tables as plans
 
 from oracle import assert_same_rows
@@ -85,3 +89,19 @@ def test_double_rendering(spark):
     vals = [10.0, -0.51, 12345678.0, 0.1 + 0.2, 1e-5]
     got = [r.s for r in spark.createDataFrame([(v,) for v in vals], "d double").select(render_double(F.col("d")).alias("s")).collect()]
     assert got == ["10.0", "-0.51", "12345678.0", "0.30000000000000004", "0.00001"]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_sensor_export_keeps_the_last_write(spark, data_root, scratch, tables):
+    rows, last = pq.read_table(f"{data_root}/{tables}/accel_samples.parquet").to_pylist(), {}
+    rank = lambda r: (r["batch_ms"], *[(r[c] is not None, r[c] or 0.0) for c in ("acc_x", "acc_y", "acc_z")])
+    known = [r for r in rows if r["activity"] in ACTIVITIES]
+    for r in sorted(known, key=rank):
+        last[r["user_id"], r["activity"], r["timestamp"]] = r
+    text = lambda v: "null" if v is None else format(Decimal(repr(v)), "f") if isinstance(v, float) else str(v)
+    names = ("user_id", "activity", "timestamp", "acc_x", "acc_y", "acc_z", "batch_ms")
+    want = sorted((f"{u}-{a}", "{" + ", ".join(f"{n}: {text(r[n])}" for n in names) + "}") for (u, a, _), r in last.items())
+    out = f"{scratch}/sensor-export-{tables}"
+    assert sorted(map(tuple, plans.sensor_table_export(spark, f"{data_root}/{tables}", out).collect())) == want
+    assert spark.read.parquet(f"{out}/quarantine").count() == len(rows) - len(known)
+    assert spark.read.json(f"{out}/report").count() == 1
