@@ -11,14 +11,17 @@ import logging
 import math
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators import transfer as tr
 from millrace.session import fresh_dir
 from millrace.sources import files
+from millrace.sources.batch_store import DocumentIndex
+from millrace.sources.schemas import TOPIC_MESSAGES
 from millrace.sources.tables import read_table
+from millrace.streaming.jobs import topic_lines_to_index
 
 COMPACT_TARGET_BYTES = 128 << 20
 LOG = logging.getLogger("millrace.bulk_io")
@@ -53,6 +56,12 @@ def message_envelope(spark: SparkSession, root: str, worker: int = 1, nanos: int
     return tr.envelope(tr.raw_lines(spark, root), F.lit(worker), F.lit(nanos)).select("key", "value")
 
 
+def _place_in_topic() -> list[Column]:
+    """What a broker adds to a message: partition, offset and time. Each task writes a partition of its own."""
+    return [F.spark_partition_id().alias("partition"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")]
+
+
 def publish_lines(spark: SparkSession, root: str, topic: str, topic_path: str | None = None,
                   brokers: str | None = None) -> DataFrame:
     """Send every raw line of the tree to a topic, keyed by its hash, in a worker-and-clock envelope.
@@ -65,9 +74,9 @@ def publish_lines(spark: SparkSession, root: str, topic: str, topic_path: str |
     messages = tr.envelope(tr.raw_lines(spark, root), F.spark_partition_id(), clock)
     out = (topic_path or fresh_dir(spark, "publish_lines")).rstrip("/")
     sent = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"),
-                           "line")
+                           "line", *_place_in_topic())
     if brokers:
-        sent.drop("line").write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
+        sent.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
     sent.write.parquet(files.as_uri(out))
     back = spark.read.parquet(files.as_uri(out))
     return back.select(F.col("key").cast("string").alias("key"), "line", F.col("value").cast("string").alias("value"))
@@ -88,13 +97,77 @@ def copy_from_object_store(spark: SparkSession, store_root: str, container: str,
     return spark.read.parquet(files.as_uri(out))
 
 
-def copy_to_object_store(spark: SparkSession, src_root: str, store_root: str, container: str, prefix: str) -> DataFrame:
-    result = tr.copy_to_object_store(spark, src_root, store_root, container, prefix)
+def copy_to_object_store(spark: SparkSession, src_root: str, store_root: str, container: str, prefix: str,
+                         manifest: DataFrame | None = None) -> DataFrame:
+    result = tr.copy_to_object_store(spark, src_root, store_root, container, prefix, manifest)
     out = fresh_dir(spark, "upload_manifest")
     result.write.parquet(files.as_uri(out))
     return spark.read.parquet(files.as_uri(out))
 
 
+def files_to_store(spark: SparkSession, root: str, store: DocumentIndex, work: str) -> DataFrame:
+    """Publish the tree's lines to a topic, stream them into ``store`` and count each line on both sides.
+
+    ``work`` holds the topic and the stream's checkpoint. A second run with the same folder publishes
+    nothing again and goes on where the stream stopped.
+    """
+    topic = f"{work.rstrip('/')}/topic"
+    if not files.exists(f"{topic}/_SUCCESS"):
+        publish_lines(spark, root, "lines", topic)
+    messages = spark.readStream.schema(TOPIC_MESSAGES).parquet(files.as_uri(topic))
+    topic_lines_to_index(messages, store, f"{work.rstrip('/')}/checkpoint", {"availableNow": True})
+    sent = spark.read.schema(TOPIC_MESSAGES).parquet(files.as_uri(topic)).select(tr.enveloped_line(F.col("value").cast("string")).alias("line"))
+    kept = store.read(spark, T.StructType([T.StructField("line", T.StringType())]))
+    both = sent.withColumn("sent", F.lit(1)).union(kept.withColumn("sent", F.lit(0)))
+    return both.groupBy("line").agg(F.sum("sent").alias("published"), F.sum(1 - F.col("sent")).alias("stored"))
+
+
+def feed_archive(spark: SparkSession, root: str, store_root: str, container: str, prefix: str, work: str,
+                 target_bytes: int = COMPACT_TARGET_BYTES, block_bytes: int | None = None) -> DataFrame:
+    """Merge the small files of each directory into large ones, upload these and count what arrived.
+
+    A feed is a directory that holds files. Its lines are dealt to files of about ``target_bytes`` below
+    ``work`` and uploaded below ``prefix`` and the feed's path. ``block_bytes`` is the block size of merged
+    files on HDFS. Lines, bytes and checksum come from the uploaded objects. The source stays as it is.
+    """
+    tree = tr.list_tree(spark, root).where(~F.col("rel").rlike("(^|/)[_.]"))
+    folder = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
+    feeds = tree.groupBy(folder(F.col("rel")).alias("feed")).agg(F.count("*").alias("n_files"))
+
+    start = F.char_length(F.lit(files.resolve(root)[1].rstrip("/"))) + 2
+    inside = lambda path: F.substring(F.regexp_replace(path, "^[a-z0-9]+:(//[^/]*(?=/))?", ""), start, F.lit(2**31 - 1))
+    lines = tr.text_lines(spark, root).select(folder(inside(F.col("path"))).alias("feed"), "value")
+    lines = lines.withColumn("row", F.monotonically_increasing_id())
+    size = F.sum(F.octet_length("value") + 1)
+    parts = lines.groupBy("feed").agg(F.ceil(size / target_bytes).alias("parts"))
+    dealt = lines.join(parts, "feed").withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")))
+    merged = f"{work.rstrip('/')}/merged"
+    # The slash keeps the name of the root's feed from being empty.
+    named = dealt.select(F.concat(F.lit("/"), "feed").alias("feed"), "part", "value").repartition("feed", "part")
+    writer = named.write.partitionBy("feed", "part").option("lineSep", "\n")
+    if block_bytes:
+        writer = writer.option("dfs.blocksize", block_bytes)
+    writer.text(files.as_uri(merged))
+
+    written = tr.list_tree(spark, merged).where(~F.col("rel").rlike("(^|/)[_.]"))
+    feed = F.ltrim(F.url_decode(F.regexp_extract("rel", "^feed=([^/]*)/", 1)), F.lit("/"))
+    name = F.concat_ws("/", F.nullif(feed, F.lit("")), F.regexp_replace(F.regexp_extract("rel", "part=.*$", 0), "/", "-"))
+    uploads = copy_to_object_store(spark, merged, store_root, container, prefix, written.select("path", name.alias("rel"), "length"))
+    top = f"{prefix.strip('/')}/"
+    objects = [] if uploads.isEmpty() else [tr.ObjectStore(store_root).object_path(container, top) + "*"]
+    if not objects:
+        return feeds.select("feed", "n_files", *[F.lit(0).cast(t).alias(c) for c, t in ARCHIVE_COUNTS.items()])
+    stored = tr.text_lines(spark, objects[0], line_sep="\n")
+    key = F.url_decode(F.regexp_extract("path", "[^/]*$", 0))
+    counts = stored.groupBy(folder(F.substring(key, F.lit(len(top) + 1), F.lit(2**31 - 1))).alias("feed")).agg(
+        F.count("*").alias("n_lines"), size.alias("n_bytes"), F.sum(F.crc32(F.col("value").cast("binary")).cast("decimal(20,0)")).alias("line_checksum")
+    )
+    found = feeds.join(counts, "feed", "left")
+    return found.select("feed", "n_files", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in ARCHIVE_COUNTS.items()])
+
+
+ARCHIVE_COUNTS = {"n_lines": "long", "n_bytes": "long", "line_checksum": "decimal(38,0)"}
+
 THROUGHPUT = T.StructType(
     [
         T.StructField("files", T.LongType()),
