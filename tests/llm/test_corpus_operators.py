@@ -206,13 +206,20 @@ def test_repeated_passages_stay_once(spark, empty):
     found = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(table).collect()}
     assert found[1] == rows[0][1] and found[4] == rows[3][1] and found[5] is None and found[None] == passage
     assert found[3] == "" and found[6] == ""
-    assert found[2].endswith("End two.") and "Nobody asked" in found[2]  # two lines of the passage are whole here
+    assert found[2] == "Other words then End two."
     longer = [(i, r[1].replace(passage, passage + "It rained all of that day. ")) for i, r in enumerate(rows[:2])]
     found = line_dedup.delete_repeated_lines(spark.createDataFrame(longer, "doc_id long, text string")).collect()
     assert "Nobody asked" not in {r.doc_id: r.text for r in found}[1]
     assert line_dedup.delete_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_are_found_inside_sentences(spark):
+    passage = " ".join(f"word{i}" for i in range(53))
+    rows = [(1, f"It began so {passage} and went on."), (2, f"Later\nall of them wrote {passage} once more. Then it ended.")]
+    found = dict(line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).drop("n_deleted").collect())
+    assert found == {1: rows[0][1], 2: "Later\nall of them wrote once more. Then it ended."}
+
+
 def test_tokens_match_ranked_merges_and_decode_to_the_text(docs, empty):
     ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
 
