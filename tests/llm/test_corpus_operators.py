@@ -220,6 +220,14 @@ def test_repeated_passages_are_found_inside_sentences(spark):
     assert found == {1: rows[0][1], 2: "Later\nall of them wrote once more. Then it ended."}
 
 
+def test_repeated_passages_are_found_behind_a_text_that_shares_less(spark):
+    lines = [" ".join(f"w{k}x{i}" for i in range(9)) + ". " for k in range(6)]
+    rows = [(k, f"Start {k}. {lines[k]}{lines[k + 1]}Other end {k}.") for k in range(5)]
+    rows += [(8, "Eight. " + "".join(lines)), (9, "Nine. " + "".join(lines) + "Last.")]
+    found = dict(line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).drop("n_deleted").collect())
+    assert found[9] == "Nine. Last."
+
+
 def test_tokens_match_ranked_merges_and_decode_to_the_text(docs, empty):
     ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
 
