@@ -42,16 +42,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, warehouse: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """The documents of the training mix in training order, repeated as often as the mix takes them."""
+    """The documents of the training mix, repeated as often as the mix takes them.
+
+    ``position`` rises in training order. Files may be read in any order, so it is kept with the rows.
+    """
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    return training_order(docs, mix_sources(sized))
+    return training_order(docs, mix_sources(sized)).withColumn("position", F.monotonically_increasing_id())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to the same text."""
+    """Token ids of each document, its training position, and whether the ids decode to the same text."""
     coded = tokenized(docs, os.environ["TOKENIZER_DIR"])
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
+    return coded.select("position", "doc_id", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
 
 
 STAGES = [
@@ -64,10 +67,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of the warehouse."""
+    """Apply all stages to the ``documents`` table of the warehouse; the result is sorted by ``position``."""
     target = fresh_dir(spark, "corpus")
     docs = read_table(spark, warehouse, "documents")
     for name, stage in STAGES:
         stage(spark, docs, warehouse).write.parquet(f"{target}/{name}")
         docs = spark.read.parquet(f"{target}/{name}")
-    return docs
+    return docs.orderBy("position")

@@ -1,9 +1,24 @@
 """The corpus pipeline as a whole on the smallest tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from millrace.llm.mixing import mix_sources
+from millrace.llm.text import count_words
 
 
 def test_pipeline_ends_in_tokens_that_decode(spark, sf0001):
     tokens = corpus_pipeline.run(spark, sf0001)
     assert tokens.count() > 50
     assert tokens.where("not round_trip").count() == 0
+
+
+def test_training_order_outlives_files_of_unequal_size(spark, scratch):
+    rows = [(i, "ab"[i % 2], f"word{i} " * (1 + i * i % 97)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    corpus_pipeline.mix(spark, docs, "").repartitionByRange(7, "position").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    tokens = corpus_pipeline.tokenize(spark, mixed, "").orderBy("position").collect()
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    due = sorted((p, r.doc_id) for r in mix_sources(sized).collect() for p in r.positions)
+    assert [r.doc_id for r in tokens] == [i for _, i in due]
