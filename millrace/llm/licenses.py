@@ -1,4 +1,4 @@
-"""License scan: which paragraphs of a corpus state a licence, and of which family.
+"""License scan: which lines of a corpus state a licence, and of which family.
 
 A paragraph classifier (multinomial logistic regression over sparse word n-grams) proposes a family. It
 is trained here, from variations of the families' usual notices and from paragraphs of the corpus, which
@@ -180,27 +180,53 @@ def fit_licenses(paragraphs: list[str], notices: dict[str, list[str]] = NOTICES,
     return LicenseModel(families, weights, bias, min(max(MIN_PROBABILITY, highest), 0.95), known)
 
 
+def find_notices(text: str | None, model: LicenseModel) -> Iterator[tuple[int, int, str, float, float, str]]:
+    """First and last line, family, probability, match and text of each notice in ``text``.
+
+    A line is judged alone first. One that states nothing is joined with the lines after it, up to a blank
+    line, a line that states a licence itself, or as many words as the longest notice has, beyond the first line.
+    """
+    lines = (text or "").split("\n")
+    alone = [model.classify(line) for line in lines]
+    longest = max(len(pairs) + 1 for notices in model.notices.values() for pairs in notices)
+    first = 0
+    while first < len(lines):
+        last, found, n_words = first, alone[first], 0
+        # A notice's first line holds some of its words.
+        while found[0] == UNKNOWN and alone[first][1] > 0 and n_words < longest and last + 1 < len(lines):
+            if not lines[last + 1].strip() or alone[last + 1][0] != UNKNOWN:
+                break
+            last += 1
+            n_words += len(_WORD.findall(lines[last]))
+            found = model.classify("\n".join(lines[first : last + 1]))
+        if found[0] == UNKNOWN:
+            first += 1
+            continue
+        while last > first and model.classify("\n".join(lines[first + 1 : last + 1]))[0] == found[0]:
+            first += 1  # the notice begins further down
+            found = model.classify("\n".join(lines[first : last + 1]))
+        yield first, last, *found, "\n".join(lines[first : last + 1])
+        first = last + 1
+
+
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row for each paragraph of ``docs`` (``doc_id``, ``text``) that states a known licence.
+    """One row for each notice of a known licence in ``docs`` (``doc_id``, ``text``), also if it is wrapped.
 
-    Paragraphs are lines, numbered from 0. The result has ``doc_id``, ``paragraph``, ``family``,
-    ``probability``, ``notice_match`` and the paragraph's ``text``. NULL and empty texts have none.
+    The result has ``doc_id``, ``paragraph`` and ``last_line`` (the notice's first and last line, from 0),
+    ``family``, ``probability``, ``notice_match`` and the lines' ``text``. NULL and empty texts have none.
     """
     ship_package(docs.sparkSession)
 
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (doc_id, i, family, probability, match, paragraph)
-                for doc_id, text in zip(batch["doc_id"], batch["text"])
-                for i, paragraph in enumerate((text or "").split("\n"))
-                for family, probability, match in [model.classify(paragraph)]
-                if family != UNKNOWN
+                (doc_id, *notice) for doc_id, text in zip(batch["doc_id"], batch["text"]) for notice in find_notices(text, model)
             ]
             if found:
-                yield pd.DataFrame(found, columns=["doc_id", "paragraph", "family", "probability", "notice_match", "text"])
+                yield pd.DataFrame(found, columns=columns)
 
-    schema = "doc_id long, paragraph int, family string, probability double, notice_match double, text string"
+    columns = ["doc_id", "paragraph", "last_line", "family", "probability", "notice_match", "text"]
+    schema = "doc_id long, paragraph int, last_line int, family string, probability double, notice_match double, text string"
     return docs.select("doc_id", "text").mapInPandas(scan, schema)
 
 

@@ -109,6 +109,18 @@ def test_license_notices_are_told_from_similar_prose(docs):
     assert licenses.scan_licenses(docs, model).count() == 0
 
 
+def test_wrapped_license_notices_are_found():
+    model = licenses.fit_licenses([prose(i, 12) for i in range(200)])
+    header = [
+        "# This program is free software: you can redistribute it and/or modify",
+        "# it under the terms of the GNU General Public License as published by",
+        "# the Free Software Foundation, either version 3 of the License, or",
+    ]
+    found = list(licenses.find_notices("\n".join(["import os", "", *header, "", "Released under the MIT License"]), model))
+    assert [(first, last, family) for first, last, family, *_ in found] == [(2, 3, "gpl"), (6, 6, "mit")]
+    assert not list(licenses.find_notices("\n\n".join(header), model))
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.substring(F.sha2(text, 256), 1, 1)])
 def test_exact_duplicates_match_brute_force_also_when_digests_collide(docs, scratch, digest):
     path = f"{scratch}/exact-{id(digest)}.parquet"
