@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import tokenized
@@ -35,10 +35,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, warehouse: str) ->
     return edited.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
+def row_key() -> Column:
+    """A number for a row's id and text together, as ids may be missing or repeated."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """One document of each class of near-duplicates: the one with the smallest ``doc_id``."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each class of near-duplicates: the one with the smallest ``doc_id``.
+
+    Rows are told apart by id and text, so different texts under one id, or without any, are documents of their own. Within
+    a class, rows without an id come last.
+    """
+    keyed = docs.withColumn("_key", row_key())
+    classes = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    rows = keyed.select("_key", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_key").alias("row")).distinct()
+    first = rows.join(classes.distinct(), "_key").groupBy("component_id").agg(F.min("row").alias("row"))
+    return keyed.join(first.select("row._key"), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def mix(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
@@ -46,8 +58,10 @@ def mix(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
 
     ``position`` rises in training order. Files may be read in any order, so it is kept with the rows.
     """
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    return training_order(docs, mix_sources(sized)).withColumn("position", F.monotonically_increasing_id())
+    keyed = docs.withColumns({"_id": F.col("doc_id"), "doc_id": row_key()})
+    sized = keyed.select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    ordered = training_order(keyed, mix_sources(sized))
+    return ordered.withColumn("doc_id", F.col("_id")).select(*docs.columns).withColumn("position", F.monotonically_increasing_id())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
