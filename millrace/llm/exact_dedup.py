@@ -63,7 +63,8 @@ def track_digests(spark: SparkSession, path: str, target: str, digest: Callable[
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = path.rstrip("/")
     rows = reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a stream wants a folder or a pattern, not one file's name
-    place = F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    missing = F.col("doc_id").isNull().alias("missing")  # rows without an id come last
+    place = F.struct(missing, "doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     seen = rows.select(digest(normalized(F.col("text"))).alias("digest"), place.alias("place"))
     state = seen.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("group_size"))
 
@@ -87,7 +88,7 @@ def exact_duplicates(spark: SparkSession, path: str, target: str | None = None,
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``. Texts are equal if they
     are after ``normalized``; of equal texts the smallest ``doc_id`` stays (of repeated rows with that
-    id, all do). NULL counts as the empty text. An empty table gives an empty result. ``target`` keeps
+    id, all do). A row without ``doc_id`` stays only if no equal text has one. NULL counts as the empty text. An empty table gives an empty result. ``target`` keeps
     the state for later runs and defaults to a new folder.
     """
     work = fresh_dir(spark, "exact-dedup")
@@ -116,7 +117,7 @@ def exact_duplicates(spark: SparkSession, path: str, target: str | None = None,
     keep_id = F.coalesce("keep_id", "doc_id")
     return found.select(
         "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("doc_id") == keep_id).alias("kept"), "digest",
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "digest",
     )
 
 

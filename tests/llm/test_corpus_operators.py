@@ -133,6 +133,17 @@ def test_exact_duplicates_match_brute_force_also_when_digests_collide(docs, scra
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.substring(F.sha2(text, 256), 1, 1)])
+def test_exact_duplicates_without_id_give_way_to_those_with_one(spark, scratch, digest):
+    path = f"{scratch}/missing-{id(digest)}.parquet"
+    rows = [(None, "same"), (7, "same"), (4, "same"), (None, "other"), *((i, f"text {i}") for i in range(20, 60))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(path)
+    found = exact_dedup.exact_duplicates(spark, path, digest=digest).where("doc_id is null or doc_id < 20").collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in found) == [
+        (0, 0, 1, True), (0, 4, 3, False), (4, 4, 3, True), (7, 4, 3, False)
+    ]
+
+
 def test_exact_duplicates_go_on_from_earlier_state(docs, scratch):
     path, state = f"{scratch}/grows.parquet", f"{scratch}/grows-state"
     docs.where("doc_id = 2").write.parquet(path)
