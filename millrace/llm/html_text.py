@@ -42,6 +42,10 @@ BLOCKS = set(
     "hr html li main ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 SPACES = {"br", "td", "th", "wbr", "img"}
+#: Elements that have no end tag.
+VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Start tags that end an open paragraph.
+ENDS_P = BLOCKS | set("header nav footer aside form dialog menu".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -70,30 +74,59 @@ def _is_left_out(tag: str, attributes: str) -> bool:
     return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
+def element_ends(found: list[re.Match]) -> dict[int, int]:
+    """For each start tag's place in ``found``, the first place after its element.
+
+    An element without an end tag ends with its parent, and ``p`` and ``li`` also where HTML implies it.
+    Elements that nothing ends are missing.
+    """
+    ends, open_tags, count = {}, [], Counter()
+
+    def close(tag: str, at: int) -> None:
+        while count[tag]:
+            name, start = open_tags.pop()
+            count[name] -= 1
+            ends[start] = at
+            if name == tag:
+                break
+
+    for i, m in enumerate(found):
+        tag = (m["tag"] or "").lower()
+        if m["end"]:
+            if count[tag]:
+                start = next(s for name, s in reversed(open_tags) if name == tag)
+                close(tag, i)
+                ends[start] = i + 1
+        elif tag and tag not in VOID:
+            if tag in ENDS_P and open_tags and open_tags[-1][0] == "p":
+                close("p", i)
+            if tag == "li" and count["li"] and next((name for name, _ in reversed(open_tags) if name in ("li", "ul", "ol", "menu")), "") == "li":
+                close("li", i)
+            open_tags.append((tag, i))
+            count[tag] += 1
+    return ends
+
+
 def tokens(html: str | None) -> Iterator[Token]:
     """The page's texts and tags in order, without the elements that are left out.
 
-    An element is left out up to its end tag. If that is missing, only the start tag is ignored.
+    If nothing ends such an element, only its start tag is ignored.
     """
     found = list(_TOKEN.finditer(html or ""))
-    last_end = {m["tag"].lower(): i for i, m in enumerate(found) if m["end"]}
-    inside, depth = "", 0
+    ends, skip_to = element_ends(found), 0
     for i, m in enumerate(found):
+        if i < skip_to:
+            continue
         if m["text"] is not None:
-            if not inside:
-                yield Token("", m["text"])
+            yield Token("", m["text"])
         elif m["tag"]:
             tag = m["tag"].lower()
-            if inside:
-                if tag == inside:
-                    depth += -1 if m["end"] else 1
-                    inside = inside if depth else ""
-            elif m["end"]:
+            if m["end"]:
                 yield Token("/" + tag, "")
             elif not _is_left_out(tag, m["attributes"]):
                 yield Token(tag, "")
-            elif last_end.get(tag, -1) > i:
-                inside, depth = tag, 1
+            else:
+                skip_to = ends.get(i, 0)
 
 
 def count_tags(html: str | None) -> Counter:

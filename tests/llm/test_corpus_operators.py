@@ -72,6 +72,14 @@ def test_main_text_leaves_out_page_furniture():
     assert html_text.main_text("5 < 6 and <b>more", {}) == "5 < 6 and more"
 
 
+def test_left_out_elements_without_end_tag_end_with_their_parent():
+    text = lambda page: html_text.main_text(page, {})
+    assert text('<div><p class="notice">Buy<p>One two</p><p>Three</p></div>') == "One two\n\nThree"
+    assert text('<ul><li class="share">Send<li>One <ul><li>two</li></ul></li></ul><p>Three</p>') == "One\n\ntwo\n\nThree"
+    assert text('<section><div class="ad"><div>Buy</div></section><div>One</div><div>Two</div>') == "One\n\nTwo"
+    assert text('<div class="ad">One<b>two') == "Onetwo"
+
+
 def test_best_region_matches_brute_force():
     pick = random.Random(5)
     for _ in range(200):
