@@ -28,7 +28,11 @@ FIT_PAGES = 2000
 WORDS_PER_LOG_ODDS = 10.0
 LEAST_COST = 0.01
 
+#: Words that a heading or section of marked text costs besides, if part of a name speaks against it.
+NAMED_COST = 10.0
+
 MARKED = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that never hold main text, with all that is in them.
 LEFT_OUT = set("head nav header footer aside form button select dialog iframe object svg canvas menu".split())
 #: Parts of class and id names that say the same of any element.
@@ -59,10 +63,14 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 class Token(NamedTuple):
-    """A piece of text (``tag`` is empty), or a tag with its name, ``/`` ahead of it at an element's end."""
+    """A piece of text (``tag`` is empty), or a tag with its name, ``/`` ahead of it at an element's end.
+
+    ``doubtful`` tags have a name that would leave them out elsewhere.
+    """
 
     tag: str
     text: str
+    doubtful: bool = False
 
 
 def _is_left_out(tag: str, attributes: str) -> bool:
@@ -74,6 +82,15 @@ def _is_left_out(tag: str, attributes: str) -> bool:
     return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
+def _is_part_of_text(tag: str, attributes: str) -> bool:
+    """Whether a heading or section of marked text stays in spite of its names, like ``related-work``.
+
+    Headings get their ids from their words, so they always do. A section's whole name must not be left out.
+    """
+    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
+    return tag in HEADINGS or tag == "section" and LEFT_OUT_NAMES.isdisjoint(names.split())
+
+
 def element_ends(found: list[re.Match]) -> dict[int, int]:
     """For each start tag's place in ``found``, the first place after its element.
 
@@ -113,7 +130,7 @@ def tokens(html: str | None) -> Iterator[Token]:
     If nothing ends such an element, only its start tag is ignored.
     """
     found = list(_TOKEN.finditer(html or ""))
-    ends, skip_to = element_ends(found), 0
+    ends, skip_to, marked_to = element_ends(found), 0, 0
     for i, m in enumerate(found):
         if i < skip_to:
             continue
@@ -124,7 +141,11 @@ def tokens(html: str | None) -> Iterator[Token]:
             if m["end"]:
                 yield Token("/" + tag, "")
             elif not _is_left_out(tag, m["attributes"]):
+                if tag in MARKED:
+                    marked_to = max(marked_to, ends.get(i, len(found)))
                 yield Token(tag, "")
+            elif i < marked_to and _is_part_of_text(tag, m["attributes"]):
+                yield Token(tag, "", True)
             else:
                 skip_to = ends.get(i, 0)
 
@@ -180,9 +201,11 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
     and pages without text give the empty text.
     """
     row = list(tokens(html))
-    start, end = best_region(-costs.get(t.tag, LEAST_COST) if t.tag else len(t.text.split()) for t in row)
+    start, end = best_region(
+        -costs.get(t.tag, LEAST_COST) - NAMED_COST * t.doubtful if t.tag else len(t.text.split()) for t in row
+    )
     pieces = []
-    for tag, text in row[start:end]:
+    for tag, text, _ in row[start:end]:
         name = tag.lstrip("/")
         pieces.append("\0" if name in BLOCKS else " " if name in SPACES else text.replace("\0", " "))
     blocks = (" ".join(unescape(block).split()) for block in "".join(pieces).split("\0"))

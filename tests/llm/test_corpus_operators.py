@@ -80,6 +80,14 @@ def test_left_out_elements_without_end_tag_end_with_their_parent():
     assert text('<div class="ad">One<b>two') == "Onetwo"
 
 
+def test_headings_and_sections_of_an_article_stay_in_spite_of_their_names():
+    page = (
+        f'<article><p>{prose(1, 30)}</p><section id="related-work"><h2 id="search-results">Results</h2><p>{prose(2, 30)}</p>'
+        '</section><section class="comments"><p>first!</p></section></article><section id="related-links">Links</section>'
+    )
+    assert html_text.main_text(page, {}) == f"{prose(1, 30)}\n\nResults\n\n{prose(2, 30)}"
+
+
 def test_best_region_matches_brute_force():
     pick = random.Random(5)
     for _ in range(200):
