@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from itertools import chain
 from typing import Iterable, Iterator
 
@@ -25,6 +26,7 @@ from millrace.sources.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, words, numbers, other signs (each with a space before it), and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Texts that a task encodes before it hands them on.
 TEXTS_AT_ONCE = 200
 
@@ -35,6 +37,26 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class ByteCoder:
+    """Encodes texts by ranks and the split pattern ``pattern``, whose last parts match white space as in ``PATTERN``.
+
+    The pattern gives a run of white space before a word to one match, but for its last character. Matching
+    overflows the stack on runs of about a million, so long ones are cut out at the same places.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+        self._split = tiktoken.Encoding("split", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(self, text: str) -> list[int]:
+        ids, start = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._split(text[start : run.start()]) + self._whole(text[run.start() : end])
+            start = end
+        return ids + self._split(text[start:])
+
+
 def tokenized(docs: DataFrame, tokenizer_dir: str, rank_file: str = RANK_FILE, pattern: str = PATTERN) -> DataFrame:
     """``docs`` with ``ids`` (array of int, from ``text``) and ``decoded`` (binary, joined from the ids' tokens).
 
@@ -47,12 +69,12 @@ def tokenized(docs: DataFrame, tokenizer_dir: str, rank_file: str = RANK_FILE, p
     shared = spark.sparkContext.broadcast(load_ranks(os.path.join(tokenizer_dir, rank_file)))
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
+        coder = ByteCoder(shared.value, pattern)
         token = {rank: piece for piece, rank in shared.value.items()}.__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                ids = [coder.encode_ordinary(text or "") for text in part["text"].to_pylist()]
+                ids = [coder.encode(text or "") for text in part["text"].to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))
                 decoded = pa.array([b"".join(map(token, row)) for row in ids], pa.binary())

@@ -287,3 +287,15 @@ def test_tokens_match_ranked_merges_and_decode_to_the_text(docs, empty):
     assert bpe.tokenized(empty, os.environ["TOKENIZER_DIR"]).count() == 0
     digests = bpe.token_digests(bpe.tokenized(docs.where("doc_id = 6"), os.environ["TOKENIZER_DIR"])).first()
     assert digests.n_tokens == 0 and digests.ids_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_very_long_white_space_is_encoded():
+    import tiktoken
+
+    ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    coder, plain = bpe.ByteCoder(ranks), tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for run in (" " * 20_000, "\n" * 10_001, " \n\t\u3000" * 5_000):
+        for text in (run, f"a{run}", f"{run}b", f"a {run}b {run}", f"a{run}\x1cb"):
+            assert coder.encode(text) == plain.encode_ordinary(text)
+    tokens = {i: piece for piece, i in ranks.items()}
+    assert b"".join(tokens[i] for i in coder.encode("a" + " " * 2_000_000 + "b")) == b"a" + b" " * 2_000_000 + b"b"
