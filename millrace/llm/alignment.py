@@ -21,6 +21,7 @@ from typing import Iterable, Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,7 +39,7 @@ LONG_TEXT, PIECE, FRAGMENT = 100_000, 50_000, 20_000
 #: Fragments joined in one task.
 FAN_IN = 8
 #: Text that a task aligns at a time, and links of a block.
-TEXT_AT_ONCE, BLOCK_LINKS = 1_000_000, 2_000_000
+TEXT_AT_ONCE, BLOCK_LINKS = 300_000, 1_000_000
 #: A single space between other characters. No token goes across its front.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -108,18 +109,18 @@ class Aligner:
             found.append((a, b) if same else ([], []))
         return found
 
-    def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Byte offsets at which tokens end, and which of them are common."""
+    def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Byte offsets at which tokens of A and of B end, which of these are common, and all of them."""
         ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b))]
         here = np.zeros((2, max((e[-1] for e in ends if len(e)), default=0) + 1), bool)
         here[0, ends[0]] = here[1, ends[1]] = True
-        return ends[0], ends[1], here[1, ends[0]], here[0, ends[1]]
+        return ends[0], ends[1], here[1, ends[0]], here[0, ends[1]], np.flatnonzero(here[0] | here[1])
 
     def align(self, streams: list[tuple[list[int], list[int]]]) -> list[Groups]:
         """The groups of each pair of id streams. Both of a pair cover the same bytes."""
         counts = np.array([(len(a), len(b)) for a, b in streams], np.int64).reshape(-1, 2)
         a, b = (np.concatenate([np.zeros(0, np.int64), *(s[k] for s in streams)]).astype(np.int64) for k in (0, 1))
-        ends_a, ends_b, common_a, common_b = self.ends(a, b)
+        ends_a, ends_b, common_a, common_b, ends = self.ends(a, b)
         last_a, last_b = np.flatnonzero(common_a), np.flatnonzero(common_b)
         # A group shows its A tokens, then its B tokens; each is followed by the mark that belongs there.
         shown = np.empty(len(a) + len(b), np.int64)
@@ -127,7 +128,6 @@ class Aligner:
         shown[np.arange(len(a)) + np.concatenate([[0], last_b + 1])[group_a]] = a + self.shift * common_a
         shown[np.arange(len(b)) + (last_a + 1)[group_b]] = b + 2 * self.shift * common_b
         # Between two neighbouring ends of any token lies one link.
-        ends = np.union1d(ends_a, ends_b)
         links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
         groups = np.diff(np.searchsorted(last_a, np.cumsum([0, *counts[:, 0]])))
         found, token, link = [], 0, 0
@@ -140,7 +140,7 @@ class Aligner:
     def fragments(self, a: list[int], b: list[int], size: int) -> Iterator[tuple[int, Fragment]]:
         """Fragments of ``size`` bytes each, with their offsets. A token belongs where it ends."""
         a, b = np.array(a, np.int32), np.array(b, np.int32)
-        ends_a, ends_b, common_a, common_b = self.ends(a, b)
+        ends_a, ends_b, common_a, common_b, _ = self.ends(a, b)
         for start in range(0, int(ends_a[-1]), size):
             in_a, in_b = (slice(*np.searchsorted(e, [start, start + size], "right")) for e in (ends_a, ends_b))
             last_a, last_b = np.flatnonzero(common_a[in_a]) + 1, np.flatnonzero(common_b[in_b]) + 1
@@ -186,10 +186,12 @@ def _fragment(row: dict) -> Fragment:
     return Fragment(row["closed"], ids("head"), Groups(*(row[c] for c in Groups._fields[:-1]), np.array(row["links"], np.int64)), ids("tail"))
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose texts have about ``TEXT_AT_ONCE`` bytes together."""
+def _slices(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows whose texts or arrays in ``column`` are about ``limit`` long together."""
     for batch in batches:
-        sizes = np.cumsum([len(t or "") for t in batch["text"].to_pylist()]) // TEXT_AT_ONCE
+        values = batch[column]
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.utf8_length(values)
+        sizes = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
@@ -217,7 +219,7 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str, long_text: int = LONG_TE
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for part in _slices(batches):
+        for part in _slices(batches, "text", TEXT_AT_ONCE):
             found = aligner.align(aligner.encode([t or "" for t in part["text"].to_pylist()]))
             yield _with(part, [g.columns() for g in found], added_arrow)
 
@@ -292,7 +294,7 @@ def count_links(aligned: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of rows; each link is a place in its block's sorted pairs, which the first row holds."""
         place, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for batch in batches:
+        for batch in _slices(batches, "links", block_links):
             held.append(batch)
             size += len(batch["links"].flatten())
             if size >= block_links:
