@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.llm.bpe import ByteCoder
-from millrace.llm.storage import stored
+from millrace.llm.storage import settings, stored
 from millrace.session import ship_package
 from millrace.sources.tables import read_table
 
@@ -40,6 +40,8 @@ LONG_TEXT, PIECE, FRAGMENT = 100_000, 50_000, 20_000
 FAN_IN = 8
 #: Text that a task aligns at a time, and links of a block.
 TEXT_AT_ONCE, BLOCK_LINKS = 300_000, 1_000_000
+#: A row has thousands of links, so tasks and their Python workers exchange fewer rows at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
 #: A single space between other characters. No token goes across its front.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -332,7 +334,8 @@ def count_links(aligned: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame
         return pa.table([*docs.select(names).columns, *added], [*names, "n_best", "count_sum"])
 
     schema = T.StructType([*plain.schema, *blocks.schema])
-    coded = stored(aligned.select(*names, "links").mapInArrow(gather, schema))
+    with settings(aligned.sparkSession, _SMALL_BATCHES):
+        coded = stored(aligned.select(*names, "links").mapInArrow(gather, schema))
     asked = coded.where("pairs is not null").select("block", F.explode(F.arrays_zip("pairs", "rows")).alias("x"))
     asked = asked.select("block", F.col("x.pairs").alias("pair"), F.col("x.rows").alias("rows"))
     counts = asked.groupBy("pair").agg(F.sum("rows").alias("rows"))

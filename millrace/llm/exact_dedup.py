@@ -9,12 +9,12 @@ A digest seen twice is a hit; hits are confirmed or refuted by comparing the tex
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.storage import settings
 from millrace.session import fresh_dir
 from millrace.sources.tables import table_path
 
@@ -37,18 +37,6 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]):
-    old = {k: spark.conf.get(k, None) for k in values}
-    try:
-        for k, v in values.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in old.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
 def track_digests(spark: SparkSession, path: str, target: str, digest: Callable[[Column], Column] = sha256,
                   files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``path`` (``doc_id``, ``text``) through the digest state in ``target``.
@@ -72,7 +60,7 @@ def track_digests(spark: SparkSession, path: str, target: str, digest: Callable[
     def keep(batch: DataFrame, number: int) -> None:
         batch.write.parquet(f"{target}/entries/{number}-{uuid.uuid4().hex}")
 
-    with _settings(spark, _STATE_SETTINGS):
+    with settings(spark, _STATE_SETTINGS):
         query = state.writeStream.outputMode("update").option("checkpointLocation", f"{target}/checkpoint")
         query.trigger(availableNow=True).foreachBatch(keep).start().awaitTermination()
     entries = spark.read.schema(state.schema).parquet(f"{target}/entries/*")

@@ -105,8 +105,10 @@ class WordCoder:
     def __init__(self, definition: str):
         model, rules = json.loads(definition), Tokenizer.from_str(definition)
         self.normal, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        vocabulary, self.end = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
-        self.vocabulary = vocabulary
+        vocabulary, end = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
+        # Words come as characters that stand for bytes; each has an id inside a word and one at its end.
+        letters = range(1 + max(ord(token) for token in vocabulary if len(token) == 1))
+        self.inner, self.last = (np.array([vocabulary.get(chr(c) + mark, 0) for c in letters], np.int32) for mark in ("", end))
         self.merges = Merges(vocabulary, model["model"]["merges"])
         self.plain = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
@@ -134,11 +136,11 @@ class WordCoder:
 
     def _merged(self, words: Iterable[str]) -> dict[str, list[int]]:
         by_length, found = defaultdict(list), {}
-        code = self.vocabulary.__getitem__
         for word in words:
             by_length[len(word)].append(word)
         for length, alike in by_length.items():
-            symbols = np.array([[*map(code, w[:-1]), code(w[-1] + self.end)] for w in alike], np.int32)
+            characters = np.frombuffer("".join(alike).encode("utf-32-le"), np.uint32).reshape(-1, length)
+            symbols = np.hstack([self.inner[characters[:, :-1]], self.last[characters[:, -1:]]])
             if length > SHORT:
                 found.update((w, self.merges.merge_long(row).tolist()) for w, row in zip(alike, symbols))
             else:
