@@ -1,10 +1,12 @@
 """Batch folders: repeatable writes of one batch each, and the stores built on them.
 
 A sink written once per batch (a streaming micro-batch or one batch job) keeps each batch in its
-own folder ``batch=<id>/attempt=<n>``. A batch counts once it has a committed attempt (Spark's
-``_SUCCESS`` marker). Writing a batch that is already committed is a no-op, and a failed attempt
-is left aside and never read, so a retried or replayed batch neither duplicates nor loses rows and
-nothing is ever deleted.
+own folder ``batch=<order>-<key>/attempt=<n>``. The key tells a batch from those of all other writers: a
+stream's keys are made of an id of its own and the batch's number. The order says which batch came later.
+Writers that take the same order at once still have folders of their own. A batch counts once it has a
+committed attempt (Spark's ``_SUCCESS`` marker). Writing a batch that is already committed is a no-op,
+and a failed attempt is left aside and never read, so a retried or replayed batch neither duplicates nor
+loses rows and nothing is ever deleted.
 
 ``KeyedTable`` and ``DocumentIndex`` are file stand-ins for a wide-column store and a search index:
 appends are upserts, and a read keeps the latest row per key.
@@ -13,6 +15,7 @@ appends are upserts, and a read keeps the latest row per key.
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,56 +33,43 @@ class BatchFolder:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _batch_dir(self, batch_id: int) -> str:
-        return f"{self.root}/batch={int(batch_id)}"
-
-    def _attempts(self, batch_id: int) -> list[tuple[int, str, bool]]:
+    def _attempts(self, batch: str) -> list[tuple[int, str, bool]]:
         out = []
-        for info in files.list_dir(self._batch_dir(batch_id)):
+        for info in files.list_dir(f"{self.root}/batch={batch}"):
             if info.base_name.startswith("attempt="):
-                n = int(info.base_name.split("=", 1)[1])
-                path = f"{self._batch_dir(batch_id)}/{info.base_name}"
-                out.append((n, path, files.exists(f"{path}/{_SUCCESS}")))
+                path = f"{self.root}/batch={batch}/{info.base_name}"
+                out.append((int(info.base_name.split("=", 1)[1]), path, files.exists(f"{path}/{_SUCCESS}")))
         return sorted(out)
 
-    def committed_attempt(self, batch_id: int) -> str | None:
-        for _, path, done in self._attempts(batch_id):
-            if done:
-                return path
-        return None
-
-    def next_batch(self) -> int:
-        """The first number after all batches that were ever begun."""
-        return max([*self.batches(), *self.compacted()[1]], default=-1) + 1
+    def committed_attempt(self, batch: str) -> str | None:
+        return next((path for _, path, done in self._attempts(batch) if done), None)
 
-    def write(self, batch_id: int | None, write: Callable[[str], None]) -> str:
+    def write(self, key: str | int | None, write: Callable[[str], None]) -> str:
         """Run ``write(path)`` for the batch unless it is already committed; return the committed path.
 
-        Without a number the batch is a new one.
+        Without a key the batch is a new one. A new batch comes after all that were ever begun.
         """
+        key = uuid.uuid4().hex if key is None else str(key)
         compact, covered = self.compacted()
-        if batch_id is None:
-            batch_id = self.next_batch()
-        done = compact if batch_id in covered else self.committed_attempt(batch_id)
+        begun = self.batches()
+        batch = next((b for b in begun if b.split("-", 1)[1] == key), None) or f"{max(map(batch_order, begun), default=-1) + 1}-{key}"
+        done = compact if batch in covered else self.committed_attempt(batch)
         if done is not None:
             return done
-        attempt = len(self._attempts(batch_id))
-        path = f"{self._batch_dir(batch_id)}/attempt={attempt}"
+        path = f"{self.root}/batch={batch}/attempt={len(self._attempts(batch))}"
         write(path)
         return path
 
-    def batches(self) -> list[int]:
-        ids = []
-        for info in files.list_dir(self.root):
-            if info.base_name.startswith("batch="):
-                ids.append(int(info.base_name.split("=", 1)[1]))
-        return sorted(ids)
+    def batches(self) -> list[str]:
+        """All batches ever begun, as ``<order>-<key>``, in order."""
+        names = [info.base_name for info in files.list_dir(self.root)]
+        return sorted((n.split("=", 1)[1] for n in names if n.startswith("batch=")), key=lambda b: (batch_order(b), b))
 
     def _compactions(self) -> list[int]:
         names = [info.base_name for info in files.list_dir(self.root)]
         return sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("compact=")), reverse=True)
 
-    def compacted(self) -> tuple[str | None, frozenset[int]]:
+    def compacted(self) -> tuple[str | None, frozenset[str]]:
         """The folder of the latest complete compaction, and the batches whose rows it holds."""
         for n in self._compactions():
             path = f"{self.root}/compact={n}"
@@ -87,7 +77,7 @@ class BatchFolder:
                 return f"{path}/rows", frozenset(json.loads(files.read_bytes(f"{path}/batches.json")))
         return None, frozenset()
 
-    def compact(self, batches: Iterable[int], write: Callable[[str], None]) -> str:
+    def compact(self, batches: Iterable[str], write: Callable[[str], None]) -> str:
         """Let one folder, filled by ``write(path)``, stand for ``batches`` from now on.
 
         The batches are retired by Spark's marker in the new folder, so a failed run changes nothing, and
@@ -98,38 +88,36 @@ class BatchFolder:
         write(f"{path}/rows")
         return f"{path}/rows"
 
-    def committed_paths(self) -> list[tuple[int, str]]:
-        """Number and folder of each committed batch that isn't part of a compaction."""
+    def committed_paths(self) -> list[tuple[str, str]]:
+        """Name and folder of each committed batch that isn't part of a compaction, in order."""
         covered = self.compacted()[1]
-        out = []
-        for b in self.batches():
-            if b in covered:
-                continue
-            path = self.committed_attempt(b)
-            if path is not None:
-                out.append((b, path))
-        return out
+        found = ((b, self.committed_attempt(b)) for b in self.batches() if b not in covered)
+        return [(b, path) for b, path in found if path is not None]
+
+
+def batch_order(batch: str) -> int:
+    return int(batch.split("-", 1)[0])
 
 
-def first_batch(checkpoint: str, *folders: BatchFolder) -> int:
-    """The number that batch 0 of a stream has in the folders it writes to.
+def stream_keys(checkpoint: str) -> Callable[[int], str]:
+    """The key of each batch number of a stream, whatever else writes to the same sink.
 
-    A new stream goes on after the batches that are there. Its start is kept beside its checkpoint, so a
-    restarted stream finds its own batches again.
+    The stream's id is kept beside its checkpoint, so a restarted stream finds its own batches again.
     """
-    marker = f"{checkpoint.rstrip('/')}/first-batch"
+    marker = f"{checkpoint.rstrip('/')}/writer-id"
     if not files.exists(marker):
-        files.write_bytes(marker, str(max(folder.next_batch() for folder in folders)).encode())
-    return int(files.read_bytes(marker))
+        files.write_bytes(marker, uuid.uuid4().hex.encode())
+    writer = files.read_bytes(marker).decode()
+    return lambda number: f"{writer}-{number}"
 
 
-def _read_batches(spark: SparkSession, paths: list[tuple[int, str]], read: Callable[[list[str]], DataFrame],
+def _read_batches(spark: SparkSession, paths: list[tuple[str, str]], read: Callable[[list[str]], DataFrame],
                   empty: T.StructType) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], T.StructType([*empty.fields, T.StructField("_batch", T.LongType())]))
-    # One read over all committed folders; the batch id is recovered from each file's path.
+    # One read over all committed folders; the batch's order is recovered from each file's path.
     df = read([files.as_uri(p) for _, p in paths])
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1).cast("long")
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)-", 1).cast("long")
     return df.withColumn("_batch", batch)
 
 
@@ -160,7 +148,7 @@ class KeyedTable:
         self.fmt = fmt
         self.options = dict(options or {})
 
-    def upsert(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def upsert(self, df: DataFrame, batch_id: str | int | None = None) -> DataFrame:
         """Write the rows whose key columns are all non-NULL; return the rejected rows (lazy)."""
         ok = F.lit(True)
         for k in self.key:
@@ -178,10 +166,10 @@ class KeyedTable:
             return spark.read.format(self.fmt).options(**self.options).load().select(*schema.fieldNames())
         return self._current(spark, schema)[0].drop("_batch")
 
-    def _current(self, spark: SparkSession, schema: T.StructType) -> tuple[DataFrame, set[int]]:
+    def _current(self, spark: SparkSession, schema: T.StructType) -> tuple[DataFrame, set[str]]:
         """The current rows with the batch each was written in, and the batches read for them."""
         compact, covered = self.folder.compacted()
-        paths = [(b, p) for b, p in self.folder.committed_paths() if b not in covered]
+        paths = self.folder.committed_paths()
         rows = _read_batches(spark, paths, lambda ps: spark.read.schema(schema).parquet(*ps), schema)
         if compact:
             batch = T.StructField("_batch", T.LongType())
@@ -214,7 +202,7 @@ class DocumentIndex:
         self.fmt = fmt
         self.options = dict(options or {})
 
-    def index(self, docs: DataFrame, batch_id: int | None = None) -> str:
+    def index(self, docs: DataFrame, batch_id: str | int | None = None) -> str:
         """Index ``docs`` with columns ``_id`` and ``_source`` (the document's JSON text).
 
         With ``fmt`` (a search-index data source) the JSON texts are sent as documents under their
@@ -225,7 +213,7 @@ class DocumentIndex:
             return self.options.get("path", "")
         return self.folder.write(batch_id, lambda path: docs.select("_id", "_source").write.json(files.as_uri(path)))
 
-    def index_rows(self, rows: DataFrame, id_col: Column | None = None, batch_id: int | None = None) -> str:
+    def index_rows(self, rows: DataFrame, id_col: Column | None = None, batch_id: str | int | None = None) -> str:
         """Index each row as a JSON document whose fields are the column names."""
         doc_id = id_col if id_col is not None else F.expr("uuid()")
         docs = rows.select(doc_id.cast("string").alias("_id"), F.to_json(F.struct(*rows.columns)).alias("_source"))

@@ -12,7 +12,7 @@ from millrace.functions.text import render_double
 from millrace.operators import transfer
 from millrace.operators.sorting import sort_records
 from millrace.plans.tables import export_keyed_table, export_report
-from millrace.sources.batch_store import BatchFolder, DocumentIndex, KeyedTable, first_batch
+from millrace.sources.batch_store import BatchFolder, DocumentIndex, KeyedTable, stream_keys
 from millrace.sources.records import read_records, write_records
 from millrace.streaming import jobs
 
@@ -36,15 +36,6 @@ def test_plain_upserts_both_remain_and_the_later_wins(spark, scratch):
     assert sorted(map(tuple, table.read(spark, rows((0, "")).schema).collect())) == [(1, "new"), (2, "kept")]
 
 
-def test_a_new_stream_goes_on_after_the_batches_of_an_older_one(scratch):
-    folder = BatchFolder(f"{scratch}/shared-sink")
-    for n in range(3):
-        folder.write(None, lambda path: os.makedirs(path))
-    assert first_batch(f"{scratch}/checkpoint-new", folder) == 3
-    folder.write(3, lambda path: os.makedirs(path))
-    assert first_batch(f"{scratch}/checkpoint-new", folder) == 3
-
-
 def _messages(spark, scratch, name, values):
     """A topic read as one file, and so one micro-batch, per value."""
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -56,6 +47,38 @@ def _messages(spark, scratch, name, values):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
+def test_two_streams_and_a_plain_write_share_a_table(spark, scratch):
+    """Batches alternate between the writers; a restart, a replay and a compaction lose and repeat nothing."""
+    table = KeyedTable(f"{scratch}/shared-table", key=["streammsg"])
+    schema = "streammsg string"
+    rows = lambda: sorted(r.streammsg.rsplit(";", 1)[-1] for r in table.read(spark, jobs.TAGGED_SCHEMA).collect())
+    run = lambda name, values: jobs.topic_to_keyed_table(
+        _messages(spark, scratch, f"shared-{name}", values), name, 0, table, f"{scratch}/shared-{name}-checkpoint", {"availableNow": True}
+    )
+    run("one", [("a1", 1), ("a2", 2)])
+    table.upsert(spark.createDataFrame([("plain",)], schema))
+    run("two", [("b1", 1), ("b2", 2), ("b3", 3)])
+    assert len(table.folder.batches()) == 6 and len(rows()) == 6
+    table.compact(spark, jobs.TAGGED_SCHEMA)
+    run("one", [("a3", 3), ("a4", 4)])
+    table.upsert(spark.createDataFrame([("plain2",)], schema))
+    found = rows()
+    assert len(found) == len(set(found)) == 9
+
+
+def test_writers_that_begin_at_once_keep_their_batches(scratch):
+    folder = BatchFolder(f"{scratch}/at-once")
+    commit = lambda path: (os.makedirs(path), open(f"{path}/_SUCCESS", "w").close())
+
+    def slow(path):  # another writer begins and ends while this one writes
+        folder.write(stream_keys(f"{scratch}/at-once-b")(0), commit)
+        commit(path)
+
+    folder.write(stream_keys(f"{scratch}/at-once-a")(0), slow)
+    folder.write(stream_keys(f"{scratch}/at-once-a")(0), lambda path: pytest.fail("written twice"))
+    assert len(folder.committed_paths()) == 2
+
+
 def test_fanout_and_reconciliation_over_three_batches(spark, scratch):
     messages = _messages(spark, scratch, "words", [("red", 1), ("green", 2), ("red", 3)])
     sinks = jobs.topic_fanout(messages, f"{scratch}/fanout3", f"{scratch}/fanout3-checkpoint", {"availableNow": True})
@@ -159,10 +182,10 @@ def test_compaction_leaves_the_table_as_it_was(spark, scratch):
     rows = lambda *r: spark.createDataFrame(r, "k int, v int, data string")
     schema = rows((0, 0, "")).schema
     read = lambda: sorted(map(tuple, table.read(spark, schema).collect()))
-    table.upsert(rows((1, 1, "old"), (2, 5, None)))
+    table.upsert(rows((1, 1, "old"), (2, 5, None)), batch_id=0)
     table.upsert(rows((1, 2, "new"), (3, 1, "same")))
     with pytest.raises(RuntimeError):
-        table.folder.compact([0, 1], lambda path: (_ for _ in ()).throw(RuntimeError("disk full")))
+        table.folder.compact(table.folder.batches(), lambda path: (_ for _ in ()).throw(RuntimeError("disk full")))
     before = read()
     folder = table.compact(spark, schema)
     assert read() == before == sorted(map(tuple, spark.read.parquet(folder).select("k", "v", "data").collect()))
