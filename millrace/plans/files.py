@@ -11,12 +11,12 @@ import logging
 import math
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators import transfer as tr
-from millrace.session import fresh_dir
+from millrace.session import fresh_dir, settings
 from millrace.sources import files
 from millrace.sources.batch_store import DocumentIndex
 from millrace.sources.schemas import TOPIC_MESSAGES
@@ -38,19 +38,27 @@ def text_scan_compressed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_small_files(spark: SparkSession, root: str, out: str, target_bytes: int = COMPACT_TARGET_BYTES,
-                        line_sep: str = "\n", input_line_sep: str | None = None) -> DataFrame:
+                        line_sep: str = "\n", input_line_sep: str | None = None, block_bytes: int | None = None) -> DataFrame:
     """Rewrite the tree's lines as about ceil(total bytes / target) files; return the lines read back.
 
-    Total bytes are the bytes of the lines plus one separator each. Lines are dealt evenly to the
-    output files, whatever the sizes of the input files. The input files stay in place.
+    Total bytes are those of the input files, compressed ones as they are. Files are packed into tasks by size and
+    large ones are split, so lines are read once and never shuffled. ``block_bytes`` is the block size of
+    the new files on HDFS. The input files stay in place.
     """
-    lines = tr.text_lines(spark, root, line_sep=input_line_sep).select("value")
-    total = lines.agg(F.coalesce(F.sum(F.octet_length("value") + F.lit(len(line_sep.encode()))), F.lit(0)).alias("b")).first().b
-    n_files = max(1, math.ceil(total / target_bytes))
-    lines.repartition(n_files).write.option("lineSep", line_sep).text(files.as_uri(out))
+    shown = tr.list_tree(spark, root).where(~F.col("rel").rlike("(^|/)[_.]"))
+    total = shown.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    packing = {"spark.sql.files.maxPartitionBytes": max(1, target_bytes // 8), "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, packing):
+        lines = tr.text_lines(spark, root, line_sep=input_line_sep).select("value").coalesce(max(1, math.ceil(total / target_bytes)))
+        _text_writer(lines, line_sep, block_bytes).text(files.as_uri(out))
     return spark.read.option("lineSep", line_sep).text(files.as_uri(out))
 
 
+def _text_writer(lines: DataFrame, line_sep: str, block_bytes: int | None) -> DataFrameWriter:
+    writer = lines.write.option("lineSep", line_sep)
+    return writer.option("dfs.blocksize", block_bytes) if block_bytes else writer
+
+
 def message_envelope(spark: SparkSession, root: str, worker: int = 1, nanos: int = 0) -> DataFrame:
     """Every raw line of the tree as a message: key = 32-bit string hash, value = the envelope."""
     return tr.envelope(tr.raw_lines(spark, root), F.lit(worker), F.lit(nanos)).select("key", "value")
@@ -144,13 +152,10 @@ def feed_archive(spark: SparkSession, root: str, store_root: str, container: str
     merged = f"{work.rstrip('/')}/merged"
     # The slash keeps the name of the root's feed from being empty.
     named = dealt.select(F.concat(F.lit("/"), "feed").alias("feed"), "part", "value").repartition("feed", "part")
-    writer = named.write.partitionBy("feed", "part").option("lineSep", "\n")
-    if block_bytes:
-        writer = writer.option("dfs.blocksize", block_bytes)
-    writer.text(files.as_uri(merged))
+    _text_writer(named, "\n", block_bytes).partitionBy("feed", "part").text(files.as_uri(merged))
 
     written = tr.list_tree(spark, merged).where(~F.col("rel").rlike("(^|/)[_.]"))
-    feed = F.ltrim(F.url_decode(F.regexp_extract("rel", "^feed=([^/]*)/", 1)), F.lit("/"))
+    feed = F.ltrim(tr.decoded_path(F.regexp_extract("rel", "^feed=([^/]*)/", 1)), F.lit("/"))
     name = F.concat_ws("/", F.nullif(feed, F.lit("")), F.regexp_replace(F.regexp_extract("rel", "part=.*$", 0), "/", "-"))
     uploads = copy_to_object_store(spark, merged, store_root, container, prefix, written.select("path", name.alias("rel"), "length"))
     top = f"{prefix.strip('/')}/"
@@ -158,7 +163,7 @@ def feed_archive(spark: SparkSession, root: str, store_root: str, container: str
     if not objects:
         return feeds.select("feed", "n_files", *[F.lit(0).cast(t).alias(c) for c, t in ARCHIVE_COUNTS.items()])
     stored = tr.text_lines(spark, objects[0], line_sep="\n")
-    key = F.url_decode(F.regexp_extract("path", "[^/]*$", 0))
+    key = tr.decoded_path(F.regexp_extract("path", "[^/]*$", 0))
     counts = stored.groupBy(folder(F.substring(key, F.lit(len(top) + 1), F.lit(2**31 - 1))).alias("feed")).agg(
         F.count("*").alias("n_lines"), size.alias("n_bytes"), F.sum(F.crc32(F.col("value").cast("binary")).cast("decimal(20,0)")).alias("line_checksum")
     )
@@ -187,9 +192,11 @@ def bulk_write(spark: SparkSession, out: str, n_files: int, file_size: int, repl
     the size is exact. ``dfs.replication`` is passed to the writer for HDFS targets.
     """
     full, rest = divmod(file_size, LINE_CHARS + 1)
-    ids = spark.range(0, n_files, numPartitions=n_files)
-    lengths = F.concat(F.array_repeat(F.lit(LINE_CHARS), F.lit(full)), F.when(F.lit(rest) > 0, F.array(F.lit(rest - 1))).otherwise(F.array().cast("array<int>")))
-    lines = ids.select(F.explode(lengths).alias("n")).select(F.repeat(F.lit("0"), F.col("n")).alias("value"))
+    per_file = full + (rest > 0)
+    last = F.lit(rest > 0) & (F.col("id") % per_file == per_file - 1)
+    lines = spark.range(0, n_files * per_file, numPartitions=n_files).select(
+        F.repeat(F.lit("0"), F.when(last, rest - 1).otherwise(LINE_CHARS)).alias("value")
+    )
     started = time.perf_counter()
     lines.write.option("dfs.replication", replication).text(files.as_uri(out))
     seconds = time.perf_counter() - started
