@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.llm.bpe import ByteCoder
-from millrace.llm.storage import settings, stored
-from millrace.session import ship_package
+from millrace.llm.storage import stored
+from millrace.session import settings, ship_package
 from millrace.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
