@@ -39,13 +39,15 @@ LONG_TEXT, PIECE, FRAGMENT = 100_000, 50_000, 20_000
 #: Fragments joined in one task.
 FAN_IN = 8
 #: Text that a task aligns at a time, and links of a block.
-TEXT_AT_ONCE, BLOCK_LINKS = 300_000, 1_000_000
+TEXT_AT_ONCE, BLOCK_LINKS = 300_000, 500_000
 #: A row has thousands of links, so tasks and their Python workers exchange fewer rows at a time.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
 #: A single space between other characters. No token goes across its front.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>"
+_BLOCK = "block long, codes binary, pairs array<long>, rows array<long>"
+_BLOCK_NAMES = ("block", "codes", "pairs", "rows")
 _FRAGMENT = "key long, start long, valid boolean, closed boolean, head_a array<int>, head_b array<int>, tail_a array<int>, tail_b array<int>, " + _ALIGNED
 
 
@@ -203,19 +205,54 @@ def _with(batch: pa.RecordBatch, rows: list[dict], schema: pa.Schema) -> pa.Reco
     return pa.RecordBatch.from_arrays([*batch.columns, *added.columns], [*batch.schema.names, *schema.names])
 
 
-def aligned_tokens(docs: DataFrame, tokenizer_dir: str, long_text: int = LONG_TEXT, piece: int = PIECE, fragment: int = FRAGMENT) -> DataFrame:
+def _in_blocks(batches: Iterable[pa.RecordBatch], block_links: int) -> Iterator[pa.RecordBatch]:
+    """Batches with ``links`` as places in the sorted distinct pairs of a block, which its first row holds."""
+    place, held, size = TaskContext.get().partitionId() << 32, [], 0
+    for batch in _slices(batches, "links", block_links):
+        held.append(batch)
+        size += len(batch["links"].flatten())
+        if size >= block_links:
+            yield _block(held, place)
+            place, held, size = place + 1, [], 0
+    if held:
+        yield _block(held, place)
+
+
+def _block(batches: list[pa.RecordBatch], place: int) -> pa.RecordBatch:
+    table = pa.Table.from_batches(batches).combine_chunks()
+    links = table["links"].combine_chunks()
+    counts = np.diff(links.offsets.to_numpy())
+    pairs, codes = np.unique(links.flatten().to_numpy(), return_inverse=True)
+    wide = max(len(pairs), 1)
+    spread = np.sort(np.repeat(np.arange(len(counts)), counts) * wide + codes)
+    codes = spread % wide
+    rows = np.bincount(codes[np.diff(spread, prepend=-1) > 0], minlength=len(pairs))
+    ends = np.cumsum([0, *counts])
+    # The high bytes, mostly zero, stand together and so compress well.
+    packed = [codes[a:b].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(ends, ends[1:])]
+    none = [None] * (len(counts) - 1)
+    columns = [
+        pa.array([place] * len(counts)), pa.array(packed, pa.binary()),
+        pa.array([pairs, *none], pa.list_(pa.int64())), pa.array([rows, *none], pa.list_(pa.int64())),
+    ]
+    rest = table.drop_columns("links")
+    return pa.RecordBatch.from_arrays([*rest.to_batches()[0].columns, *columns], [*rest.column_names, *_BLOCK_NAMES])
+
+
+def aligned_tokens(docs: DataFrame, tokenizer_dir: str, block_links: int = 0, long_text: int = LONG_TEXT, piece: int = PIECE, fragment: int = FRAGMENT) -> DataFrame:
     """``docs`` with the alignment of both tokenizers on ``text``, after a space before it.
 
     Adds ``n_a``, ``n_b`` (tokens), ``n_groups``, ``n_links``, ``groups`` (``a1,a2|b1;a3|b2``: ids in order) and
     ``links`` (id pairs as ``a << 32 | b``, one for each pair of tokens that share bytes). Texts that are NULL or
     empty, or that a tokenizer doesn't give back byte by byte, have no tokens. Columns of these names are
     replaced; all others pass through, and repeated rows stay. Texts of more than ``long_text`` bytes are cut at single spaces into pieces
-    of about ``piece`` characters, and their tokens into fragments of ``fragment`` bytes.
+    of about ``piece`` characters, and their tokens into fragments of ``fragment`` bytes. With ``block_links``, links
+    come in blocks of about so many, in columns that only ``count_links`` reads.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(tuple(Path(tokenizer_dir, name).read_bytes() for name in (BYTE_FILE, PIECE_FILE)))
-    plain = docs.drop("n_a", "n_b", "n_groups", "n_links", "groups", "links")
+    plain = docs.drop("n_a", "n_b", "n_groups", "n_links", "groups", "links", *_BLOCK_NAMES)
     added, state = (spark.createDataFrame([], fields) for fields in (_ALIGNED, _FRAGMENT))
     added_arrow, state_arrow = added.toArrow().schema, state.toArrow().schema
 
@@ -265,8 +302,12 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str, long_text: int = LONG_TE
             found = [aligner.finish(_fragment(r)) if r["valid"] else EMPTY for r in rows]
             yield _with(batch.select(["row"]), [g.columns() for g in found], added_arrow)
 
+    results = added.schema
+    if block_links:
+        results = T.StructType([*added.drop("links").schema, *spark.createDataFrame([], _BLOCK).schema])
+    shaped = lambda batches: _in_blocks(batches, block_links) if block_links else batches
     is_long = F.coalesce(F.octet_length("text") > long_text, F.lit(False))
-    short = plain.where(~is_long).mapInArrow(align, T.StructType([*plain.schema, *added.schema]))
+    short = plain.where(~is_long).mapInArrow(lambda it: shaped(align(it)), T.StructType([*plain.schema, *results]))
     row = T.StructField("row", T.StructType(plain.schema.fields))
     texts = plain.where(is_long).select(F.struct(*plain.columns).alias("row"), F.col("text").alias("_text"))
     cut_schema = "key long, offset long, text string"
@@ -277,51 +318,18 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str, long_text: int = LONG_TE
     while width <= FAN_IN * longest:
         width *= FAN_IN
         joined = joined.groupBy("key", F.floor(F.col("start") / width)).applyInArrow(join, schema)
-    done = joined.mapInArrow(finish, T.StructType([row, *added.schema]))
-    return short.union(done.select("row.*", *added.columns))
+    done = joined.mapInArrow(lambda it: shaped(finish(it)), T.StructType([row, *results]))
+    return short.union(done.select("row.*", *results.names))
 
 
-def count_links(aligned: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
-    """``aligned`` with what the corpus says of each document's ``links``, which are dropped.
+def count_links(aligned: DataFrame) -> DataFrame:
+    """Results of ``aligned_tokens`` in blocks with what the corpus says of each document's links, in their place.
 
     The count of an id pair is the number of rows in which it is linked. Adds ``n_best`` (links whose pair has the
     highest count of its A id, ties included) and ``count_sum`` (the counts of all links).
     """
-    plain = aligned.drop("links", "n_best", "count_sum")
+    plain = aligned.drop(*_BLOCK_NAMES, "n_best", "count_sum")
     names = plain.columns
-    blocks = aligned.sparkSession.createDataFrame([], "block long, codes binary, pairs array<long>, rows array<long>")
-
-    added = blocks.columns
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of rows; each link is a place in its block's sorted pairs, which the first row holds."""
-        place, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for batch in _slices(batches, "links", block_links):
-            held.append(batch)
-            size += len(batch["links"].flatten())
-            if size >= block_links:
-                yield code(held, place)
-                place, held, size = place + 1, [], 0
-        if held:
-            yield code(held, place)
-
-    def code(batches: list[pa.RecordBatch], place: int) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches).combine_chunks()
-        links = table["links"].combine_chunks()
-        counts = np.diff(links.offsets.to_numpy())
-        pairs, codes = np.unique(links.flatten().to_numpy(), return_inverse=True)
-        wide = max(len(pairs), 1)
-        spread = np.sort(np.repeat(np.arange(len(counts)), counts) * wide + codes)
-        codes = spread % wide
-        rows = np.bincount(codes[np.diff(spread, prepend=-1) > 0], minlength=len(pairs))
-        ends = np.cumsum([0, *counts])
-        packed = [codes[a:b].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(ends, ends[1:])]
-        none = [None] * (len(counts) - 1)
-        columns = [
-            pa.array([place] * len(counts)), pa.array(packed, pa.binary()),
-            pa.array([pairs, *none], pa.list_(pa.int64())), pa.array([rows, *none], pa.list_(pa.int64())),
-        ]
-        return pa.RecordBatch.from_arrays([*table.select(names).to_batches()[0].columns, *columns], [*names, *added])
 
     def total(docs: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("pair")
@@ -333,9 +341,8 @@ def count_links(aligned: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame
         added = [pa.array([s[k] for s in sums], pa.int64()) for k in (0, 1)]
         return pa.table([*docs.select(names).columns, *added], [*names, "n_best", "count_sum"])
 
-    schema = T.StructType([*plain.schema, *blocks.schema])
     with settings(aligned.sparkSession, _SMALL_BATCHES):
-        coded = stored(aligned.select(*names, "links").mapInArrow(gather, schema))
+        coded = stored(aligned.select(*names, *_BLOCK_NAMES))
     asked = coded.where("pairs is not null").select("block", F.explode(F.arrays_zip("pairs", "rows")).alias("x"))
     asked = asked.select("block", F.col("x.pairs").alias("pair"), F.col("x.rows").alias("rows"))
     counts = asked.groupBy("pair").agg(F.sum("rows").alias("rows"))
@@ -351,7 +358,7 @@ def alignment_digests(spark: SparkSession, warehouse: str, tokenizer_dir: str |
     ``tokenizer_dir`` holds both tokenizer files and defaults to the environment's ``TOKENIZER_DIR``.
     """
     docs = read_table(spark, warehouse, "documents").select("doc_id", "text")
-    aligned = aligned_tokens(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    aligned = aligned_tokens(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], BLOCK_LINKS)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    counted = count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"))
+    counted = count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, *_BLOCK_NAMES))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

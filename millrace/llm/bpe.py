@@ -10,8 +10,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cached_property
 from itertools import chain
-from typing import Iterable, Iterator
+from typing import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,12 @@ class ByteCoder:
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+        self._ranks = ranks
         self._split = tiktoken.Encoding("split", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @cached_property
+    def _whole(self) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=self._ranks, special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> list[int]:
         ids, start = [], 0

@@ -87,13 +87,13 @@ def test_alignment_matches_a_plain_search(spark, expected, limits):
 
 def test_links_are_counted_over_all_documents(spark, expected):
     table = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    aligned = alignment.aligned_tokens(table.repartition(3), os.environ["TOKENIZER_DIR"])
     rows = Counter(pair for *_, links in expected for pair in set(links))
     highest = defaultdict(int)
     for (a, _), n in rows.items():
         highest[a] = max(highest[a], n)
     for size in (10, 10**6):
-        for r in alignment.count_links(aligned, block_links=size).collect():
+        aligned = alignment.aligned_tokens(table.repartition(3), os.environ["TOKENIZER_DIR"], size, long_text=5000)
+        for r in alignment.count_links(aligned).collect():
             links = expected[r.doc_id][3]
             assert (r.n_best, r.count_sum) == (sum(rows[x] == highest[x[0]] for x in links), sum(rows[x] for x in links))
 
