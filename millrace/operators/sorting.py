@@ -6,11 +6,15 @@ Keys are ``BINARY``, which Spark orders as unsigned bytes left to right, so ``or
 
 from __future__ import annotations
 
+from typing import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.session import ship_package
+from millrace.session import ship_package, tasks_for
 
 # The generator's 128-bit linear congruential recurrence X(i+1) = (a * X(i) + c) mod 2^128.
 LCG_MULTIPLIER = 0x2360ED051FC65DA44385DF649FCCF645
@@ -35,28 +39,35 @@ def lcg_state(k: int) -> int:
     return inc
 
 
-def _signed64(u: int) -> int:
-    return u - (1 << 64) if u >= 1 << 63 else u
+def _step(hi: np.ndarray, lo: np.ndarray, mult: int, inc: int) -> tuple[np.ndarray, np.ndarray]:
+    """mult * x + inc mod 2^128 for numbers x given as 64-bit halves."""
+    half, low = np.uint64(32), np.uint64(0xFFFFFFFF)
+    m_hi, m_lo, i_hi, i_lo = (np.uint64(v) for v in (mult >> 64, mult & _MASK64, inc >> 64, inc & _MASK64))
+    m1, m0, x1, x0 = m_lo >> half, m_lo & low, lo >> half, lo & low
+    middle = x1 * m0 + (x0 * m0 >> half)
+    above = x1 * m1 + (middle >> half) + ((middle & low) + x0 * m1 >> half)  # the upper half of lo * m_lo
+    new_lo = lo * m_lo + i_lo
+    return above + hi * m_lo + lo * m_hi + i_hi + (new_lo < i_lo), new_lo
+
 
+def lcg_states(first: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit halves of X(first) .. X(first + n - 1). Each step doubles how many are known."""
+    x = lcg_state(first)
+    hi, lo = np.array([x >> 64], np.uint64), np.array([x & _MASK64], np.uint64)
+    mult, inc = LCG_MULTIPLIER, LCG_INCREMENT
+    while len(hi) < n:
+        more_hi, more_lo = _step(hi, lo, mult, inc)
+        hi, lo = np.concatenate([hi, more_hi])[:n], np.concatenate([lo, more_lo])[:n]
+        mult, inc = mult * mult & _MASK128, (mult * inc + inc) & _MASK128
+    return hi, lo
 
-def _states(batches):
-    """For each Arrow batch of record numbers: the two 64-bit halves of X(rec + 1)."""
-    import pyarrow as pa
 
+def _states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each Arrow batch of consecutive record numbers: the two 64-bit halves of X(rec + 1)."""
     for batch in batches:
-        recs = batch.column("rec").to_pylist()
-        hi, lo = [], []
-        x, expected = None, None
-        for r in recs:
-            if x is None or r != expected:
-                x = lcg_state(r + 1)
-            else:
-                x = (LCG_MULTIPLIER * x + LCG_INCREMENT) & _MASK128
-            hi.append(_signed64(x >> 64))
-            lo.append(_signed64(x & _MASK64))
-            expected = r + 1
-        yield pa.RecordBatch.from_arrays([batch.column("rec"), pa.array(hi, pa.int64()), pa.array(lo, pa.int64())],
-                                         names=["rec", "x_hi", "x_lo"])
+        recs = batch["rec"]
+        halves = lcg_states(recs[0].as_py() + 1, len(recs)) if len(recs) else (np.zeros(0, np.uint64),) * 2
+        yield pa.RecordBatch.from_arrays([recs, *(pa.array(h.view(np.int64)) for h in halves)], names=["rec", "x_hi", "x_lo"])
 
 
 def _hex16(c: Column) -> Column:
@@ -66,11 +77,11 @@ def _hex16(c: Column) -> Column:
 def generate_records(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
     """Records 0..n-1 as ``rec, key, value``; the same for any number of partitions.
 
-    Only the 128-bit state is computed in Python (one jump per Arrow batch, then one step per
-    record); key and value are assembled by Spark expressions from its two 64-bit halves.
+    Only the 128-bit state is computed in Python, on arrays (one jump per Arrow batch, then doubling);
+    key and value are assembled by Spark expressions from its two 64-bit halves.
     """
     ship_package(spark)
-    ids = spark.range(0, n, numPartitions=partitions or spark.sparkContext.defaultParallelism)
+    ids = spark.range(0, n, numPartitions=partitions or tasks_for(spark, n))
     states = ids.select(F.col("id").alias("rec")).mapInArrow(_states, "rec long, x_hi long, x_lo long")
     hi, lo = _hex16(F.col("x_hi")), _hex16(F.col("x_lo"))
     key = F.unhex(F.concat(hi, F.substring(lo, 1, 4)))

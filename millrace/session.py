@@ -34,6 +34,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/millrace/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = 2_000_000) -> int:
+    """Tasks for generating ``rows`` rows: one a core at least, and more as the rows grow."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str | int]) -> Iterator[None]:
     """Session settings for what is planned inside the block."""

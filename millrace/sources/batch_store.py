@@ -138,20 +138,23 @@ class KeyedTable:
 
     With ``fmt`` (for example ``org.apache.spark.sql.cassandra``) and its ``options`` (keyspace,
     table), writes and reads go to that store instead, which applies upserts by primary key itself.
+    Rows need a value in all ``required`` columns, by default the whole key. In the rest of a key, NULL
+    equals NULL.
     """
 
     def __init__(self, root: str, key: list[str], version: list[str] | None = None, fmt: str | None = None,
-                 options: dict | None = None):
+                 options: dict | None = None, required: list[str] | None = None):
         self.folder = BatchFolder(root)
         self.key = list(key)
+        self.required = self.key if required is None else list(required)
         self.version = list(version or [])
         self.fmt = fmt
         self.options = dict(options or {})
 
     def upsert(self, df: DataFrame, batch_id: str | int | None = None) -> DataFrame:
-        """Write the rows whose key columns are all non-NULL; return the rejected rows (lazy)."""
+        """Write the rows without NULL in a required column; return the rejected rows (lazy)."""
         ok = F.lit(True)
-        for k in self.key:
+        for k in self.required:
             ok = ok & F.col(k).isNotNull()
         if self.fmt:
             current = latest_per_key(df.where(ok), self.key, self.version) if self.version else df.where(ok)
