@@ -106,6 +106,25 @@ def test_page_texts_learn_costs_from_labelled_pages(spark):
     assert texts == {**{i: prose(i, 40) for i in range(30)}, 99: ""}
 
 
+def test_parts_of_an_article_stay_in_spite_of_their_names():
+    parts = [prose(i, 40) for i in range(4)]
+    page = (
+        f'<body><article><p>{parts[0]}</p><div class="search-results"><p>{parts[1]}</p></div><div class="notice-period">{parts[2]}</div>'
+        f'<div class="ad-slot">Buy</div><div id="comment-list">first!</div><h2 class="ad-hoc">So</h2><p>{parts[3]}</p></article></body>'
+    )
+    assert html_text.main_text(page, {}) == "\n\n".join([*parts[:3], "So", parts[3]])
+
+
+def test_scan_finds_the_text_of_pages_that_mark_and_name_nothing(spark):
+    menu = "".join(f'<li><a href="/{i}">Menu entry {i}</a></li>' for i in range(8))
+    marked = [f"<body><nav><ul>{menu}</ul></nav><article><h1>T</h1><p>{prose(i, 60)}</p></article><footer>us</footer></body>" for i in range(30)]
+    costs = html_text.fit_tag_costs(spark.createDataFrame([(page,) for page in marked], "html string"))
+    body = f'<h1>Title</h1><p>{prose(1, 60)} <a href="/x">a link</a> {prose(2, 30)}</p><p>{prose(3, 40)}</p>'
+    page = f"<body><div><ul>{menu}</ul></div><div>{body}</div><div><ul>{menu}</ul></div></body>"
+    assert html_text.main_text(page, costs) == f"Title\n\n{prose(1, 60)} a link {prose(2, 30)}\n\n{prose(3, 40)}"
+    assert html_text.fit_tag_costs(spark.createDataFrame([], "html string"))["article"] > 0
+
+
 def test_toxicity_finds_held_out_insults(spark):
     rows = [(i, prose(i, 30) + (" you dreadful nitwit" if i % 5 == 0 else " good day"), i % 5 == 0) for i in range(600)]
     table = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, bad boolean")
