@@ -26,7 +26,8 @@ def permuted(number: Column, total: int, seed: int = 0) -> Column:
 
     A number is split into a row and a column of a grid just larger than ``total``. Each round adds
     a hash of one half to the other, which can be undone, so no two numbers meet. A place outside
-    the table is permuted again until it falls inside (cycle walking).
+    the table is permuted again until it falls inside (cycle walking). A walk that is still outside after
+    ``MAX_STEPS`` steps raises an error; another seed mends that.
     """
     total = max(total, 1)
     width = isqrt(total - 1) + 1
@@ -48,10 +49,11 @@ def permuted(number: Column, total: int, seed: int = 0) -> Column:
             lambda s: s["a"] * width + s["b"],
         )
 
-    walked = F.aggregate(
-        F.sequence(F.lit(1), F.lit(MAX_STEPS)), once(number), lambda x, _: F.when(x >= total, once(x)).otherwise(x)
+    lost = F.raise_error(F.lit(f"no place found in {MAX_STEPS} steps; use another seed"))
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(MAX_STEPS)), once(number), lambda x, _: F.when(x >= total, once(x)).otherwise(x),
+        lambda x: F.when(x < total, x).otherwise(lost),
     )
-    return walked
 
 
 def assign_shards(rows: DataFrame, key: str, shards: int = SHARDS, seed: int = 0, ties: tuple[str, ...] = (),

@@ -61,6 +61,15 @@ def test_quality_counts_match_brute_force(docs, empty):
     assert quality.apply_rules(empty).count() == 0
 
 
+def test_a_walk_that_stays_outside_the_table_is_an_error(spark, monkeypatch):
+    places = lambda: sorted(r[0] for r in spark.range(7).select(sharding.permuted(F.col("id"), 7)).collect())
+    assert places() == list(range(7))
+    monkeypatch.setattr(sharding, "MAX_STEPS", 1)
+    monkeypatch.setattr(sharding, "isqrt", lambda n: 99)  # a grid of 100 places for 7 rows
+    with pytest.raises(Exception, match="another seed"):
+        places()
+
+
 def test_main_text_leaves_out_page_furniture():
     page = (
         "<html><head><title>T</title></head><body><nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two<br>three"
