@@ -2,7 +2,8 @@
 
 Each source has a target: the words that the mix takes from it. Its weight may rise or fall during
 the run. The integral of that schedule says how many of the target's words are due at any time, and
-its inverse gives every copy of a document the time at which it is due: its training position.
+its inverse gives every copy of a document the time at which it is due: its training position. All
+copies are sorted by it, which gives each its place in the training order.
 """
 
 from __future__ import annotations
@@ -63,13 +64,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, ramps: tupl
     """How often and when each document is trained on.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words; NULL counts as 0). The result has these
-    with ``source_size``, ``target`` and ``positions``: a time from 0 to 1 for each copy in the mix,
-    none for a document left out. A source is run through in a fixed shuffled order, again and
+    with ``source_size``, ``target``, ``positions`` (a time from 0 to 1 for each copy in the mix, none
+    for a document left out) and ``places`` (the number of each copy in the training order of the whole
+    mix, from 0). A source is run through in a fixed shuffled order, again and
     again, until its target is reached; the document at the end is in if most of it fits. So a
     source misses its target by half a document at most, and none comes more than ``max_repeats``
     times. Sources without words get no positions.
     """
-    known = stored(docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")))
+    size = F.coalesce("size", F.lit(0)).cast("long").alias("size")
+    known = stored(docs.select("doc_id", "source", size, F.monotonically_increasing_id().alias("_row")))
     sizes = known.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "_source")
     placed = running_total(known, "size", "doc_id", by="source", ties=("size",), seed=seed, parts=parts)
@@ -84,23 +87,43 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, ramps: tupl
             F.sequence(F.lit(0), F.col("_copies") - 1),
             lambda k: time_due((F.col("before") + k * F.col("source_size")) / F.col("target"), F.col("_start"), F.col("_end")),
         ),
-    ).otherwise(F.array().cast("array<double>"))
-    return counted.select("doc_id", "source", "size", "source_size", "target", positions.alias("positions"))
+    )
+    document = ["_row", "doc_id", "source", "size", "source_size", "target"]
+    copy = F.when(F.col("position").isNotNull(), F.struct("place", "position"))
+    by_document = in_training_order(counted.select(*document, F.explode_outer(positions).alias("position"))).groupBy(*document).agg(
+        F.array_sort(F.collect_list(copy)).alias("_copies")
+    )
+    return by_document.select(*document[1:], F.col("_copies.position").alias("positions"), F.col("_copies.place").alias("places"))
+
+
+def in_training_order(copies: DataFrame) -> DataFrame:
+    """Adds ``place``: the number of each copy, from 0, when all are sorted by ``position``.
+
+    The copies are sorted by ranges. Each range's first number comes from the sizes of those before it. Documents
+    left out have no position and come last.
+    """
+    due = copies.orderBy(F.asc_nulls_last("position"), "doc_id", "source", "size", "_row")
+    ordered = stored(due.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+    ranges = ordered.groupBy("_range").agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select("_range", "_first", F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at") - F.col("_first")
+    return ordered.join(F.broadcast(starts), "_range").select(*copies.columns, place.alias("place"))
 
 
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents of the mix, one row for each copy, range-sorted by training position.
+    """The documents of the mix, one row for each copy, range-sorted by their places in the training order.
 
     ``doc_id`` must tell documents apart. The columns are those of ``docs``.
     """
-    due = mixed.select("doc_id", F.explode("positions").alias("_position"))
-    return docs.join(due, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)
+    due = mixed.select("doc_id", F.explode("places").alias("_place"))
+    return docs.join(due, "doc_id").orderBy("_place").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, warehouse: str) -> DataFrame:
-    """What the mix takes of every document, with its source's size and target and its training positions."""
+    """What the mix takes of every document, with its source's size and target, and when and at which places of the training order."""
     docs = read_table(spark, warehouse, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
     taken = F.col("size") * F.size("positions")
     return mix_sources(docs).select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "positions"
+        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "positions", "places"
     )

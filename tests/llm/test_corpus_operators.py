@@ -265,6 +265,14 @@ def test_mix_comes_near_its_targets_and_orders_documents(spark, empty):
     assert mixing.mix_sources(empty.withColumn("size", F.lit(1))).count() == 0
 
 
+def test_mix_numbers_all_copies_in_training_order(spark):
+    rows = [(i % 280 or None, "abc"[i % 3], i % 7) for i in range(300)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
+    copies = sorted((place, position) for r in mixed for place, position in zip(r.places, r.positions, strict=True))
+    assert len(mixed) == 300 and [place for place, _ in copies] == list(range(len(copies)))
+    assert [position for _, position in copies] == sorted(position for _, position in copies)
+
+
 def test_repeated_passages_stay_once(spark, empty):
     passage = "The lamp was lit before noon. Nobody asked who had done it. The clerk wrote it down at once. "
     rows = [(1, "Start here. " + passage + "End one.", "x"), (2, "Other words then " + passage + "End two.", "x"),
