@@ -37,7 +37,8 @@ from millrace.sources import files
 
 FORMAT = "fixed_records"
 SCHEMA = "path string, offset bigint, key binary, value binary, record_index bigint"
-_CHUNK_BYTES = 8 << 20
+#: Bytes read at a time. A worker holds several copies of them while it makes an Arrow batch.
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass
@@ -107,7 +108,7 @@ class FixedRecordReader(DataSourceReader):
                 offsets = (np.arange(n, dtype=np.int64) + first) * rec
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([self._uri(partition.path)] * n, pa.string()),
+                        pa.repeat(self._uri(partition.path), n),
                         pa.array(offsets),
                         keys.cast(pa.binary()),
                         vals.cast(pa.binary()),

@@ -9,7 +9,7 @@ import pytest
 
 from millrace.operators import sorting as srt
 from millrace.plans import sorting as plans
-from millrace.sources.records import read_records
+from millrace.sources.records import FixedRecordReader, read_records
 from millrace.sources.tables import read_table
 
 from oracle import assert_same_rows
@@ -129,3 +129,14 @@ def test_prefix_range_sort(spark, sf001, scratch):
     keys = [bytes(r.key) for r in out]
     src = [r for r in read_table(spark, sf001, "sort_records").collect() if len(r.value) == 90]
     assert keys == sorted(keys) and len(out) == len(src)
+
+
+def test_large_record_files_are_read_in_small_batches(scratch):
+    path = f"{scratch}/large-part.rec"
+    with open(path, "wb") as file:
+        file.write(b"k" * 100 * 50_000)
+    reader = FixedRecordReader({"path": path})
+    batches = [batch for part in reader.partitions() for batch in reader.read(part)]
+    assert sum(len(b) for b in batches) == 50_000 and max(len(b) for b in batches) <= 11_000
+    assert [i for b in batches for i in b["record_index"].to_pylist()] == list(range(50_000))
+    assert {p for b in batches for p in b["path"].to_pylist()} == {f"file://{path}"}
