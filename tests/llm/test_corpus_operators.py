@@ -295,6 +295,16 @@ def test_repeated_passages_are_found_inside_sentences(spark):
     assert found == {1: rows[0][1], 2: "Later\nall of them wrote once more. Then it ended."}
 
 
+def test_fingerprints_leave_no_gap_as_long_as_a_passage(spark):
+    lengths = [3, 16, 30, 31, 32, 90, 1, 45, 15]
+    text = " ".join(" ".join(f"w{k}x{i}" for i in range(n)) + "." for k, n in enumerate(lengths))
+    begins = {sum(lengths[:k]) for k in range(len(lengths) + 1)}
+    places = spark.createDataFrame([(text,)], "text string").select(line_dedup.fingerprints(F.col("text")).places).first()[0]
+    last = sum(lengths) - 15
+    assert len(places) == len(set(places)) and {b for b in begins | {b - 15 for b in begins} if 0 <= b <= last} <= set(places)
+    assert all(set(range(i, i + 15)) & set(places) for i in range(last - 13)) and max(places) == last
+
+
 def test_repeated_passages_are_found_behind_a_text_that_shares_less(spark):
     lines = [" ".join(f"w{k}x{i}" for i in range(9)) + ". " for k in range(6)]
     rows = [(k, f"Start {k}. {lines[k]}{lines[k + 1]}Other end {k}.") for k in range(5)]
